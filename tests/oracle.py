@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return round(v, 9) + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return round(float(v), 9) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
