@@ -54,24 +54,36 @@ def is_json_null(value: Column) -> Column:
     return F.coalesce(F.is_variant_null(value), F.lit(False))
 
 
-def is_array(value: Column) -> Column:
-    """True when a present, non-null VARIANT holds an array."""
-    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
+def is_object(value: Column) -> Column:
+    """True when a present, non-null VARIANT holds an object.
 
+    Casting to a one-field struct reads a single key, so the test does not
+    copy the object's members.
+    """
+    return F.try_variant_get(value, "$", "struct<_probe:variant>").isNotNull()
 
-def is_object(value: Column) -> Column:
-    """True when a present, non-null VARIANT holds an object."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+
+ABSENT, JSON_NULL, OBJECT, OTHER = 0, 1, 2, 3
+
+
+def node_kind(value: Column) -> Column:
+    """0 absent, 1 JSON null, 2 object, 3 any other value."""
+    return (
+        F.when(value.isNull(), F.lit(ABSENT))
+        .when(F.is_variant_null(value), F.lit(JSON_NULL))
+        .when(is_object(value), F.lit(OBJECT))
+        .otherwise(F.lit(OTHER))
+    )
 
 
-def string_array(parsed: Column, path: str) -> Column:
-    """An array of strings at a path; JSON null elements become NULL."""
-    return F.try_variant_get(parsed, path, "array<string>")
+def string_array(node: Column) -> Column:
+    """A node's array of strings (JSON nulls become NULL); NULL if not an array."""
+    return F.try_variant_get(node, "$", "array<string>")
 
 
-def double_array(parsed: Column, path: str) -> Column:
-    """An array of doubles at a path; JSON null elements become NULL."""
-    return F.try_variant_get(parsed, path, "array<double>")
+def double_array(node: Column) -> Column:
+    """A node's array of doubles (JSON nulls become NULL); NULL if not an array."""
+    return F.try_variant_get(node, "$", "array<double>")
 
 
 def double_value(parsed: Column, path: str) -> Column:
@@ -79,7 +91,6 @@ def double_value(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "double")
 
 
-def string_value(parsed: Column, path: str) -> Column:
-    """A JSON string at a path, NULL when absent, null or of another type."""
-    v = field(parsed, path)
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+def string_value(node: Column) -> Column:
+    """A node holding a JSON string as text; NULL when absent, null or another type."""
+    return F.when(F.schema_of_variant(node) == F.lit("STRING"), F.variant_get(node, "$", "string"))

@@ -31,70 +31,111 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import documents as J
 
-METRICS = ("temperature_2m", "relative_humidity_2m")
-
-
-def _metric_state(v: Column, name: str) -> tuple[Column, Column, Column]:
-    node = J.field(v, f"$.hourly.{name}")
-    absent = node.isNull()
-    broken = node.isNotNull() & (J.is_json_null(node) | ~J.is_array(node))
-    values = J.double_array(v, f"$.hourly.{name}")
-    return absent, broken, values
-
-
 def inspect_documents(landed: DataFrame) -> DataFrame:
-    """Landed rows (without body) plus status, hour_count and extracted arrays."""
+    """Landed rows (without body) plus status, hour_count and extracted values.
+
+    Work is staged so each expensive expression runs once per document: parse
+    and validity; then one extraction per JSON node; then the node kinds and
+    arrays; then the status. A stage whose outputs are used several times is
+    not merged into the next one, because its expressions are not cheap.
+    """
+    keep = [c for c in landed.columns if c != "body"]
     body = F.col("body")
-    v = J.parse_body(body)
-    df = landed.withColumn("_v", v).withColumn("_valid", J.is_single_json_value(body, F.col("_v")))
+    parsed = landed.select(
+        *keep,
+        J.is_blank(body).alias("_blank"),
+        J.is_object_text(body).alias("_object_text"),
+        J.parse_body(body).alias("_v"),
+        body,
+    ).select(*keep, "_blank", "_object_text", "_v", J.is_single_json_value(body, F.col("_v")).alias("_valid"))
+
     v = F.col("_v")
+    nodes = parsed.select(
+        *keep,
+        "_blank",
+        "_valid",
+        (F.col("_valid") & F.col("_object_text")).alias("is_object"),
+        J.field(v, "$.hourly").alias("_hourly"),
+        J.field(v, "$.hourly.time").alias("_time"),
+        J.field(v, "$.hourly.temperature_2m").alias("_temp"),
+        J.field(v, "$.hourly.relative_humidity_2m").alias("_hum"),
+        J.field(v, "$.latitude").alias("_lat"),
+        J.field(v, "$.longitude").alias("_lon"),
+        J.field(v, "$._metadata.city").alias("_meta_city"),
+        J.field(v, "$._metadata.execution_date").alias("_meta_date"),
+    )
 
-    hourly = J.field(v, "$.hourly")
-    hourly_broken = hourly.isNotNull() & (J.is_json_null(hourly) | ~J.is_object(hourly))
-    time_node = J.field(v, "$.hourly.time")
-    time_broken = time_node.isNotNull() & (J.is_json_null(time_node) | ~J.is_array(time_node))
-    times = J.string_array(v, "$.hourly.time")
-    n = F.size(times)
+    kinds = nodes.select(
+        *keep,
+        "_blank",
+        "_valid",
+        "is_object",
+        J.node_kind(F.col("_hourly")).alias("_hourly_kind"),
+        J.node_kind(F.col("_time")).alias("_time_kind"),
+        J.node_kind(F.col("_temp")).alias("_temp_kind"),
+        J.node_kind(F.col("_hum")).alias("_hum_kind"),
+        J.string_array(F.col("_time")).alias("_times"),
+        J.double_array(F.col("_temp")).alias("_temps"),
+        J.double_array(F.col("_hum")).alias("_hums"),
+        J.node_kind(F.col("_lat")).alias("_lat_kind"),
+        J.node_kind(F.col("_lon")).alias("_lon_kind"),
+        J.double_value(F.col("_lat"), "$").alias("body_latitude"),
+        J.double_value(F.col("_lon"), "$").alias("body_longitude"),
+        J.string_value(F.col("_meta_city")).alias("metadata_city"),
+        J.string_value(F.col("_meta_date")).alias("metadata_execution_date"),
+    )
 
-    t_absent, t_broken, temps = _metric_state(v, "temperature_2m")
-    h_absent, h_broken, hums = _metric_state(v, "relative_humidity_2m")
+    hk, tk = F.col("_hourly_kind"), F.col("_time_kind")
+    times, temps, hums = F.col("_times"), F.col("_temps"), F.col("_hums")
+    n = F.size(times)
+    hourly_broken = (hk == J.JSON_NULL) | (hk == J.OTHER)
+    time_broken = (tk != J.ABSENT) & times.isNull()
     nonempty = times.isNotNull() & (n > 0)
-    metric_broken = nonempty & (t_broken | h_broken)
-    no_data = hourly.isNull() | time_node.isNull() | (n == 0)
-    ragged = t_absent | h_absent | F.coalesce((F.size(temps) != n) | (F.size(hums) != n), F.lit(True))
 
+    def metric_broken(kind: str, values: Column) -> Column:
+        return (F.col(kind) != J.ABSENT) & values.isNull()
+
+    any_metric_broken = nonempty & (metric_broken("_temp_kind", temps) | metric_broken("_hum_kind", hums))
+    no_data = (hk == J.ABSENT) | (tk == J.ABSENT) | (n == 0)
+    ragged = (
+        (F.col("_temp_kind") == J.ABSENT)
+        | (F.col("_hum_kind") == J.ABSENT)
+        | F.coalesce((F.size(temps) != n) | (F.size(hums) != n), F.lit(True))
+    )
     status = (
-        F.when(J.is_blank(body), F.lit("empty"))
+        F.when(F.col("_blank"), F.lit("empty"))
         .when(~F.col("_valid"), F.lit("invalid_json"))
-        .when(~J.is_object_text(body), F.lit("not_object"))
-        .when(hourly_broken | time_broken | metric_broken, F.lit("null_container"))
+        .when(~F.col("is_object"), F.lit("not_object"))
+        .when(hourly_broken | time_broken | any_metric_broken, F.lit("null_container"))
         .when(no_data, F.lit("no_data"))
         .when(ragged, F.lit("ragged"))
         .otherwise(F.lit("ok"))
     )
-
-    def coord_state(key: str) -> Column:
-        node = J.field(v, f"$.{key}")
-        return F.when(node.isNull(), F.lit("configured")).when(J.is_json_null(node), F.lit("null")).otherwise(
-            F.lit("body")
-        )
-
-    out = df.select(
-        *[c for c in landed.columns if c != "body"],
-        status.alias("status"),
-        F.when(status.isin("ragged", "ok"), n.cast("long")).alias("hour_count"),
-        F.when(status.isin(*schemas.LOADABLE_STATUSES), times).alias("times"),
-        F.when(status.isin(*schemas.LOADABLE_STATUSES), temps).alias("temperatures"),
-        F.when(status.isin(*schemas.LOADABLE_STATUSES), hums).alias("humidities"),
-        F.when(status.isin(*schemas.LOADABLE_STATUSES), coord_state("latitude")).alias("latitude_from"),
-        F.when(status.isin(*schemas.LOADABLE_STATUSES), coord_state("longitude")).alias("longitude_from"),
-        J.double_value(v, "$.latitude").alias("body_latitude"),
-        J.double_value(v, "$.longitude").alias("body_longitude"),
-        (F.col("_valid") & J.is_object_text(body)).alias("is_object"),
-        J.string_value(v, "$._metadata.city").alias("metadata_city"),
-        J.string_value(v, "$._metadata.execution_date").alias("metadata_execution_date"),
-    )
-    return out
+    with_status = kinds.withColumn("status", status)
+
+    def coord_state(kind: str) -> Column:
+        k = F.col(kind)
+        return F.when(k == J.ABSENT, F.lit("configured")).when(k == J.JSON_NULL, F.lit("null")).otherwise(F.lit("body"))
+
+    loadable = F.col("status").isin(*schemas.LOADABLE_STATUSES)
+    outputs = [
+        *[F.col(c) for c in keep],
+        F.col("status"),
+        F.when(F.col("status").isin("ragged", "ok"), n.cast("long")).alias("hour_count"),
+        F.when(loadable, times).alias("times"),
+        F.when(loadable, temps).alias("temperatures"),
+        F.when(loadable, hums).alias("humidities"),
+        F.when(loadable, coord_state("_lat_kind")).alias("latitude_from"),
+        F.when(loadable, coord_state("_lon_kind")).alias("longitude_from"),
+        F.col("body_latitude"),
+        F.col("body_longitude"),
+        F.col("is_object"),
+        F.col("metadata_city"),
+        F.col("metadata_execution_date"),
+    ]
+    # A one-row generator ends the inspection: filters written on its outputs
+    # cannot be pushed below it, so they never re-run the parse per predicate.
+    return with_status.select(F.inline(F.array(F.struct(*outputs))))
 
 
 def classify(landed: DataFrame) -> DataFrame:
@@ -141,8 +182,7 @@ def flatten(inspected: DataFrame, sites: DataFrame) -> DataFrame:
     Metrics are taken by position: NULL when the array is absent, shorter or
     holds a null there; surplus elements are ignored.
     """
-    loadable = inspected.where(F.col("status").isin(*schemas.LOADABLE_STATUSES))
-    resolved = resolve_coordinates(loadable, sites)
+    resolved = resolve_coordinates(inspected.where(F.col("times").isNotNull()), sites)
     exploded = resolved.select(
         "source_file",
         "city",
