@@ -67,3 +67,31 @@ def assert_same(df, source_dir: str, sql: str) -> None:
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
         assert a == b, (a, b)
+
+
+def duck_over(source_dir: str, extra_raw: str | None = None, raw_filter: str | None = None) -> duckdb.DuckDBPyConnection:
+    """DuckDB views over a table folder; the raw view may add rows from Parquet files and be filtered."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(source_dir, f"{name}.parquet")
+        if name == "raw_weather_hourly":
+            sql = f"SELECT * FROM read_parquet('{path}')"
+            if extra_raw:
+                sql += f" UNION ALL SELECT * FROM read_parquet('{extra_raw}/**/*.parquet')"
+            if raw_filter:
+                sql = f"SELECT * FROM ({sql}) r WHERE {raw_filter}"
+            con.execute(f"CREATE VIEW {name} AS {sql}")
+        else:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def assert_same_on(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    rel = con.sql(sql)
+    assert df.columns == rel.columns, (df.columns, rel.columns)
+    expected = canonical(rel.fetchall())
+    got = spark_rows(df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    for a, b in zip(got, expected):
+        assert a == b, (a, b)
