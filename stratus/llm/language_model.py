@@ -3,9 +3,12 @@
 The pieces are the byte strings of an existing tokenizer's vocabulary. A word, with
 the space before it, can be cut into pieces in many ways; each way has the product
 of its pieces' probabilities, and a forward recursion in log space adds up all of
-them. A text's probability is the product over its words and one end mark. Piece
-probabilities are learned from the training texts' word counts by expectation
-maximisation, each pass one distributed job over the counted words.
+them. A frequent word is also a piece of its own, which adds one more way. A text's
+probability is the product over its words and one end mark.
+
+Piece probabilities are learned by expectation maximisation over the different words
+of the training texts, each pass one distributed job. Every word counts once there,
+because pieces have to spell mostly new and rare words.
 
 For comparison, each text also gets its score under add-one smoothed word
 frequencies. Counts of the most frequent words, up to a fixed number, go to every
@@ -52,7 +55,6 @@ class PieceModel:
 
     hashes: np.ndarray
     log_p: np.ndarray
-    log_end: float
 
     @classmethod
     def untrained(cls, vocabulary: Vocabulary) -> PieceModel:
@@ -62,13 +64,12 @@ class PieceModel:
         later = inner_space[starts[1:]] - inner_space[np.minimum(starts[:-1] + 1, starts[1:])]
         usable = (sizes > 0) & (sizes <= LONGEST_PIECE) & (later == 0)
         hashes = np.unique(span_hashes(data, starts[:-1][usable], starts[1:][usable]))
-        return cls(hashes, np.append(np.full(len(hashes), -np.log(len(hashes) + 1)), -np.inf), -np.log(len(hashes) + 1))
+        return cls(hashes, np.append(np.full(len(hashes), -np.log(len(hashes))), -np.inf))
 
-    def learned(self, expected: np.ndarray, texts: int) -> PieceModel:
-        """The model that fits expected piece counts and one end mark per text."""
+    def learned(self, expected: np.ndarray) -> PieceModel:
+        """The model that fits the expected number of each piece."""
         counts = expected + SMOOTHING
-        total = counts.sum() + texts + SMOOTHING
-        return PieceModel(self.hashes, np.append(np.log(counts / total), -np.inf), float(np.log((texts + SMOOTHING) / total)))
+        return PieceModel(self.hashes, np.append(np.log(counts / counts.sum()), -np.inf))
 
     def pieces(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Row k holds, for each position, the piece of k + 1 bytes that starts there, or -1."""
@@ -163,19 +164,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def expected_pieces(words: DataFrame, model: PieceModel) -> np.ndarray:
-    """How often each piece occurs in the counted words, over all segmentations by their probability."""
+    """How often each piece occurs in the different words, over all segmentations by their probability."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(model.hashes))
         for batch in batches:
-            counts = batch["n"].to_numpy().astype(float)
             for block in text_blocks(batch["word"].cast(pa.large_binary()).view(pa.large_string())):
                 data, lengths = spaced_words(block.data, block.offsets[:-1], block.offsets[1:])
-                total += model.word_scores(data, lengths, counts[block.first : block.first + len(block)])[1]
+                total += model.word_scores(data, lengths, np.ones(len(block)))[1]
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["piece", "n"])
 
-    sums = words.select("word", "n").mapInArrow(expect, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+    sums = words.select("word").mapInArrow(expect, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n"))
     found = sums.toArrow()  # at most one row per vocabulary piece
     out = np.zeros(len(model.hashes))
     out[found["piece"].to_numpy()] = found["n"].to_numpy()
@@ -229,15 +229,20 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
     tokens, distinct = tokens + texts, distinct + (texts > 0)
     model = PieceModel.untrained(Vocabulary.load(tokenizer or default_tokenizer()))
     for _ in range(PASSES if texts else 0):
-        model = model.learned(expected_pieces(words, model), texts)
+        model = model.learned(expected_pieces(words, model))
     frequent, counts, least = frequent_words(words)
     unseen = -np.log10(tokens + distinct + 1)
+    # Each different word was new once, so that is how likely the next one is spelled from pieces.
+    draws = tokens + distinct + 2
+    log_whole = np.log(np.maximum(counts, 1) / draws)
+    log_spelled = np.log((tokens - texts - counts.sum() + distinct + 1) / draws)
+    log_end = np.log((texts + 1) / draws)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, row = WordScorer(model), TaskContext.get().partitionId() << 33
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                found = block_scores(block.lowered(), scorer, frequent, counts)
+                found = block_scores(block.lowered(), scorer, frequent, counts, log_whole, log_spelled)
                 n, known, base, total, rare, times = found
                 size = len(block)
                 columns = [
@@ -246,7 +251,7 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
                     pa.array(n + 1),
                     pa.array(known + (texts > 0)),
                     pa.array(base + np.log10(texts + 1) + (n + 1) * unseen),
-                    pa.array((total + model.log_end) / np.log(10)),
+                    pa.array((total + log_end) / np.log(10)),
                     rare,
                     times,
                 ]
@@ -276,14 +281,18 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
     )
 
 
-def block_scores(block: TextBlock, scorer: WordScorer, frequent: np.ndarray, counts: np.ndarray):
+def block_scores(
+    block: TextBlock, scorer: WordScorer, frequent: np.ndarray, counts: np.ndarray, log_whole: np.ndarray, log_spelled: float
+):
     """Per text: words, frequent words, their summed log10 counts, the log probability, and all other words with their numbers."""
     size, text = len(block), block.word_text
     starts, ends = block.word_spans
     hashes, first, codes = np.unique(block.word_hashes.view(np.int64), return_index=True, return_inverse=True)
-    scores = scorer(hashes, block.data, starts[first], ends[first])
     at = np.searchsorted(frequent, hashes)
-    count = np.where(np.append(frequent, 0)[at] == hashes, np.append(counts, 0)[at], 0)[codes]
+    count = np.where(np.append(frequent, 0)[at] == hashes, np.append(counts, 0)[at], 0)
+    whole = np.where(count > 0, np.append(log_whole, 0)[at], -np.inf)
+    scores = np.logaddexp(whole, log_spelled + scorer(hashes, block.data, starts[first], ends[first]))
+    count = count[codes]
     known, rare = count > 0, np.flatnonzero(count == 0)
     pairs, times = np.unique(text[rare] * len(hashes) + codes[rare], return_counts=True)
     bounds = pa.array(np.searchsorted(pairs, np.arange(size + 1) * max(len(hashes), 1)), pa.int32())
