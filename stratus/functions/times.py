@@ -6,6 +6,8 @@ codegen, and none depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def parse_file_stamp(text: Column | str) -> Column:
     stamp = F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2), F.lit("UTC")
     )
-    return F.when(t.rlike(FILE_STAMP_PATTERN), stamp)
+    return F.when(t.rlike(FILE_STAMP_PATTERN) & (part(14, 2) < 60), stamp)
 
 
 def parse_iso_date(text: Column | str) -> Column:
@@ -85,7 +87,8 @@ def parse_iso_date(text: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as a zoneless timestamp."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def file_stamp(ts: Column | str) -> Column:
@@ -101,3 +104,9 @@ def iso_date(ts: Column | str) -> Column:
 def iso_instant(ts: Column | str) -> Column:
     """UTC ISO-8601 text with microseconds and offset, as envelopes carry it."""
     return F.concat(F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+
+
+def utc_moment(moment: dt.datetime | str) -> dt.datetime:
+    """A moment given as text or datetime; without an offset it is UTC."""
+    moment = dt.datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)

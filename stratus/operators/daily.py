@@ -1,13 +1,10 @@
 """The daily table: per city, weather date and coordinates.
 
 Minimum and maximum are unrounded. The mean is the exact arithmetic mean of the
-readings as written, rounded to two decimals with halves away from zero. It is
-computed in integer arithmetic: each reading is scaled to millionths, the
-scaled values are summed as longs, and the rounded quotient is taken with
-integer division. Long sums and counts keep the aggregate a hash aggregate with
-map-side partial aggregation (decimal buffers over 18 digits would force a sort
-aggregate). Readings that are not finite, have more than six decimals or reach
-a million fall back to a rounded floating-point mean.
+readings as written, with up to twelve decimals each, rounded to two decimals with
+halves away from zero. Readings are summed as decimals. A group that holds NaN or
+an infinite reading has the floating-point mean of such values, and a reading too
+large for the decimal type fails the job rather than being rounded.
 """
 
 from __future__ import annotations
@@ -19,38 +16,17 @@ from stratus import schemas
 
 GROUP_KEYS = ["city", "weather_date", "latitude", "longitude"]
 
-_SCALE = 1_000_000  # readings are summed in millionths
-_LIMIT = 1e6  # largest magnitude summed exactly
+_EXACT = "decimal(28,12)"
+_LIMIT = 1e16  # what the decimal type holds before the point
 
 
-def _exact_scaled(x: Column) -> Column:
-    scaled = F.round(x * F.lit(float(_SCALE)))
-    exact = (F.abs(x) < F.lit(_LIMIT)) & (F.abs(x * F.lit(float(_SCALE)) - scaled) < F.lit(1e-3))
-    return F.when(exact, scaled.cast("long"))
-
-
-def mean_parts(x: Column, name: str) -> list[Column]:
-    """Aggregates from which `rounded_mean` finishes the exact mean of `x`."""
-    scaled = _exact_scaled(x)
-    return [
-        F.sum(scaled).alias(f"_{name}_sum"),
-        F.count(x).alias(f"_{name}_n"),
-        F.count_if(x.isNotNull() & scaled.isNull()).alias(f"_{name}_inexact"),
-        F.avg(x).alias(f"_{name}_avg"),
-    ]
-
-
-def rounded_mean(name: str, digits: int = 2) -> Column:
-    """The mean rounded to `digits` decimals, halves away from zero."""
-    s, n = F.col(f"_{name}_sum"), F.col(f"_{name}_n")
-    unit = _SCALE // 10**digits
-    quotient = F.expr(f"(2 * abs(_{name}_sum) + _{name}_n * {unit}) div (2 * _{name}_n * {unit})")
-    exact = (F.signum(s) * quotient) / F.lit(float(10**digits))
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(F.col(f"_{name}_inexact") > 0, F.round(F.col(f"_{name}_avg"), digits))
-        .otherwise(exact)
-    )
+def exact_mean(x: Column, digits: int = 2) -> Column:
+    """The mean of `x` rounded to `digits` decimals, halves away from zero."""
+    unbounded = F.isnan(x) | (F.abs(x) == float("inf"))
+    too_large = F.raise_error(F.concat(F.lit("reading too large to average exactly: "), x.cast("string")))
+    exact = F.when(unbounded, F.lit(0)).when(F.abs(x) < _LIMIT, x).otherwise(too_large.cast("double")).cast(_EXACT)
+    mean = F.round(F.sum(exact) / F.count(x), digits).cast("double")
+    return F.when(F.count_if(unbounded) > 0, F.avg(x)).when(F.count(x) > 0, mean)
 
 
 def daily_table(hourly: DataFrame) -> DataFrame:
@@ -59,21 +35,11 @@ def daily_table(hourly: DataFrame) -> DataFrame:
     agg = hourly.groupBy(*GROUP_KEYS).agg(
         F.min(t).alias("min_temp_celsius"),
         F.max(t).alias("max_temp_celsius"),
-        *mean_parts(t, "t"),
+        exact_mean(t).alias("avg_temp_celsius"),
         F.min(h).alias("min_humidity_pct"),
         F.max(h).alias("max_humidity_pct"),
-        *mean_parts(h, "h"),
-        F.count(F.lit(1)).alias("record_count"),
+        exact_mean(h).alias("avg_humidity_pct"),
+        F.count(F.lit(1)).cast("long").alias("record_count"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
-    return agg.select(
-        *GROUP_KEYS,
-        "min_temp_celsius",
-        "max_temp_celsius",
-        rounded_mean("t").alias("avg_temp_celsius"),
-        "min_humidity_pct",
-        "max_humidity_pct",
-        rounded_mean("h").alias("avg_humidity_pct"),
-        F.col("record_count").cast("long"),
-        "last_ingested_at",
-    ).select(*schemas.DAILY_COLUMNS)
+    return agg.select(*schemas.DAILY_COLUMNS)

@@ -58,12 +58,9 @@ def malformed_time_rows(raw: DataFrame) -> DataFrame:
 
 
 def candidate_rows(raw: DataFrame) -> DataFrame:
-    """Complete rows with a well-formed time, keyed for the dedup.
-
-    Repartitioned on `(city, weather_date)`, the one shuffle of the layer.
-    """
+    """Complete rows with a well-formed time, keyed for the dedup."""
     parsed = with_recorded_at(complete_rows(raw)).where(F.col("recorded_at").isNotNull())
-    return parsed.withColumn("weather_date", F.to_date("recorded_at")).repartition("city", "weather_date")
+    return parsed.withColumn("weather_date", F.to_date("recorded_at"))
 
 
 def ranked_rows(raw: DataFrame) -> DataFrame:

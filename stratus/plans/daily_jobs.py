@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import times
 from stratus.operators import coverage, daily, hourly, ordering
 from stratus.plans.hourly_jobs import HOURLY_LAYER_SQL
 from stratus.sources.tables import TableSource, Warehouse
@@ -36,7 +37,7 @@ def gold_daily_as_of(
     influence a winner; Parquet skips row groups past the cut.
     """
     raw = TableSource(spark, source_dir).raw()
-    cut = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
+    cut = F.lit(times.utc_moment(as_of))
     return daily_from_raw(raw.where(F.col("ingested_at") <= cut))
 
 
@@ -78,7 +79,7 @@ def freshness_report(
 ) -> DataFrame:
     """Per configured site: last load, last day covered, and hours stale at `as_of`."""
     src = TableSource(spark, source_dir)
-    cut = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
+    cut = F.lit(times.utc_moment(as_of))
     return coverage.freshness(src.sites(), hourly.hourly_layer(src.raw()), cut)
 
 

@@ -89,7 +89,7 @@ def missing_location_days(
     if start is None or end is None:
         lo, hi = batch_date_range(landed)
         start, end = start or lo, end or hi
-    if start is None or end is None:
+    if start is None or end is None or str(start) > str(end):
         return src.sites().select("site_id", "name", F.lit(None).cast("date").alias("execution_date")).limit(0)
     days = src.sites().select(
         "site_id",
@@ -175,7 +175,7 @@ def landing_bronze_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     src = TableSource(spark, source_dir)
     files = landing.inspect_documents(landing.configured_only(src.landed(), src.sites()))
     files = files.where(F.col("status").isin("no_data", "ragged", "ok")).select(
-        "source_file", F.coalesce(F.size("times"), F.lit(0)).cast("long").alias("expected_rows")
+        "source_file", F.when(F.col("times").isNotNull(), F.size("times")).otherwise(0).cast("long").alias("expected_rows")
     )
     per_load = src.raw().groupBy("source_file", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
     per_file = per_load.groupBy(F.col("source_file").alias("_file")).agg(

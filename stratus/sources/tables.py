@@ -63,6 +63,8 @@ class TableSource:
         return self.read("raw_weather_hourly")
 
     def landed(self) -> DataFrame:
+        # A repeated key is valid JSON; its last value counts.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         return self.read("landed_forecasts")
 
     def sites(self) -> DataFrame:
@@ -83,7 +85,6 @@ def shared_dir(spark: SparkSession) -> str:
     if master.startswith("local"):
         local = tempfile.mkdtemp(prefix="stratus-")
         spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-        spark.conf.set("stratus.warehouse.dir", local)
         return local
     raise RuntimeError("set spark.checkpoint.dir (or stratus.warehouse.dir) to a folder shared by the cluster")
 
@@ -104,11 +105,14 @@ class Warehouse:
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_name: str | None = None, bases: dict[str, str] | None = None) -> "Warehouse":
-        """A warehouse under the session's shared folder.
+        """The warehouse in the session's `stratus.warehouse.dir`, which all jobs and runs share.
 
-        With `run_name`, the warehouse lives in its own subfolder, which keeps
-        independent runs (such as checks of a single job) apart.
+        Without that setting nothing is meant to last: a job with a `run_name` then
+        works in a new folder of its own under the shared checkpoint folder.
         """
+        lasting = spark.conf.get("stratus.warehouse.dir", None)
+        if lasting:
+            return cls(spark, lasting.rstrip("/") + "/warehouse", dict(bases or {}))
         root = shared_dir(spark) + "/warehouse"
         if run_name:
             root = f"{root}/{run_name}-{uuid.uuid4().hex[:12]}"
@@ -123,13 +127,16 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def _has_base(self, name: str) -> bool:
+        return name in self.bases and self._exists(self.bases[name])
+
     def exists(self, name: str) -> bool:
-        return name in self.bases or self._exists(self.path(name))
+        return self._has_base(name) or self._exists(self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Base rows plus rows written here; empty with `schema` if neither exists."""
         parts: list[DataFrame] = []
-        if name in self.bases:
+        if self._has_base(name):
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)

@@ -31,8 +31,10 @@ from stratus.sources.tables import LOAD_ID, TableSource, Warehouse
 
 STREAM_PREFIX = "stream-"
 
+FILES_PER_BATCH = 1_000  # bounds a first run over a large table; later batches take the rest
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """A file stream over a folder of Parquet files, or over one Parquet file.
 
     A single file is streamed through its folder with a file-name filter, so
@@ -75,7 +77,7 @@ def landing_to_raw(
     sites: DataFrame,
     wh: Warehouse,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> None:
     """Append each new landed file's hourly rows to the raw table, exactly once."""
     sites = sites.select("site_id", "name", "latitude", "longitude").persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,7 +106,7 @@ def raw_to_hourly(
     wh: Warehouse,
     checkpoint: str,
     with_daily: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> None:
     """Upsert each micro-batch's winners into the stored hourly table.
 

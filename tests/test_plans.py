@@ -1,4 +1,4 @@
-"""Physical plans: one shuffle for the hourly and daily layers, pushed filters, no Python."""
+"""Physical plans: few rows shuffled for the hourly layer, pushed filters, no Python."""
 
 from __future__ import annotations
 
@@ -13,13 +13,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_daily_table_has_one_hash_exchange(spark, sf0001):
+def test_losing_rows_are_dropped_before_the_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(daily.daily_table(hourly.hourly_layer(TableSource(spark, sf0001).raw())))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    before_dedup = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "WindowGroupLimit" in before_dedup, plan
     assert "Window" in plan and "HashAggregate" in plan
     assert "SortAggregate" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
