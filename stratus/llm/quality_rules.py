@@ -64,6 +64,8 @@ class TextMeasures:
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Lines with a word, and those among them that equal an earlier line of the text."""
         block, size = self.block, len(self.block.data)
+        if not size:
+            return np.zeros(len(block), np.int64), np.zeros(len(block), np.int64)
         breaks = np.flatnonzero(block.data == NEWLINE)
         filled = block.offsets[:-1] < block.offsets[1:]
         starts = np.union1d(block.offsets[:-1][filled], breaks + 1)
