@@ -94,3 +94,8 @@ def double_value(parsed: Column, path: str) -> Column:
 def string_value(node: Column) -> Column:
     """A node holding a JSON string as text; NULL when absent, null or another type."""
     return F.when(F.schema_of_variant(node) == F.lit("STRING"), F.variant_get(node, "$", "string"))
+
+
+def number(node: Column) -> Column:
+    """A node holding a JSON number as a double; NULL when absent, null or another type."""
+    return F.when(F.schema_of_variant(node).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(node, "$", "double"))

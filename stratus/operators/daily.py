@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratus import schemas
 
@@ -43,3 +44,23 @@ def daily_table(hourly: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("last_ingested_at"),
     )
     return agg.select(*schemas.DAILY_COLUMNS)
+
+
+def temperature_anomalies(table: DataFrame, days: int = 30, deviations: int = 3) -> DataFrame:
+    """City-days against the mean of the city's days in the calendar span before them.
+
+    A day split over several coordinates counts once, weighted by its readings. The
+    window runs over one row per city and day.
+    """
+    weighted = F.col("avg_temp_celsius").cast("decimal(14,2)") * F.col("record_count").cast("decimal(8,0)")
+    mean = F.sum(weighted).cast("decimal(22,2)") / F.sum("record_count").cast("decimal(10,0)")
+    per_day = table.groupBy("city", "weather_date").agg(F.round(mean, 2).cast("double").alias("mean_temp_celsius"))
+    before = Window.partitionBy("city").orderBy(F.unix_date("weather_date")).rangeBetween(-days, -1)
+    compared = per_day.select(
+        "*",
+        F.count("mean_temp_celsius").over(before).alias("trailing_days"),
+        F.round(F.avg("mean_temp_celsius").over(before), 6).alias("trailing_mean"),
+        F.round(F.stddev_samp("mean_temp_celsius").over(before), 6).alias("trailing_stddev"),
+    )
+    away = F.abs(F.col("mean_temp_celsius") - F.col("trailing_mean"))
+    return compared.withColumn("is_anomaly", away > deviations * F.col("trailing_stddev"))

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratus import schemas
 from stratus.functions import documents as J
@@ -230,3 +231,30 @@ def to_raw_rows(flat: DataFrame, ingested_at: Column) -> DataFrame:
         ingested_at.cast("timestamp").alias("ingested_at"),
         "source_file",
     )
+
+
+def grid_cells(landed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site, the service grid cells that its documents report as numbers, and how often."""
+    body, parsed = F.col("body"), F.col("_v")
+    files = configured_only(landed, sites).select("city", "landed_at", "body", J.parse_body(body).alias("_v"))
+    usable = J.is_single_json_value(body, parsed) & J.is_object_text(body)
+    cell = F.struct(
+        usable.alias("usable"),
+        J.number(J.field(parsed, "$.latitude")).alias("latitude"),
+        J.number(J.field(parsed, "$.longitude")).alias("longitude"),
+    )
+    # The one-row generator keeps the filter below it from parsing documents again.
+    found = files.select("city", "landed_at", F.inline(F.array(cell)))
+    cells = (
+        found.where("usable and latitude is not null and longitude is not null")
+        .groupBy("city", "latitude", "longitude")
+        .agg(
+            F.count(F.lit(1)).alias("document_count"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+    named = sites.select("site_id", F.col("name").alias("city"))
+    return named.join(cells, "city").select(
+        "site_id", *cells.columns, F.count(F.lit(1)).over(Window.partitionBy("site_id")).alias("site_cells")
+    )

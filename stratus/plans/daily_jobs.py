@@ -152,3 +152,8 @@ GOLD_DAILY_AS_OF_SQL = GOLD_DAILY_SQL.replace(
     "FROM raw_weather_hourly",
     "FROM (SELECT * FROM raw_weather_hourly WHERE ingested_at <= TIMESTAMPTZ '2026-01-15 00:00:00+00:00') rw",
 )
+
+
+def daily_temperature_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City-days whose mean temperature is more than three standard deviations off the 30 days before."""
+    return daily.temperature_anomalies(daily_from_raw(TableSource(spark, source_dir).raw()))

@@ -328,3 +328,9 @@ FROM (SELECT source_file, CAST(coalesce(n, 0) AS BIGINT) AS expected_rows FROM (
 LEFT JOIN (SELECT source_file, count(*) AS raw_rows, count(DISTINCT ingested_at) AS raw_loads
            FROM raw_weather_hourly GROUP BY source_file) r ON f.source_file = r.source_file
 """
+
+
+def site_grid_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast grid cells of each site; more than one means that its cell moved."""
+    src = TableSource(spark, source_dir)
+    return landing.grid_cells(src.landed(), src.sites())
