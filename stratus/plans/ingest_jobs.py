@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratus.plans.load_jobs import LANDING_STORE
 from stratus.sources import forecasts
 from stratus.sources.tables import TableSource, Warehouse
 
@@ -47,7 +48,7 @@ def land_raw_json(
     ds = ds or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
     wh = warehouse or Warehouse.for_session(spark, "land_raw_json")
     responses = fetch_forecasts(spark, source_dir, transport, base_url)
-    return forecasts.land(responses, wh.path("landing_store"), ds, base_url)
+    return forecasts.land(responses, wh.path(LANDING_STORE), ds, base_url)
 
 
 def ingest_forecasts(

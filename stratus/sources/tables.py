@@ -4,10 +4,14 @@
 schemas. `Warehouse` holds the tables jobs maintain under one shared root:
 
 * append-only tables (the raw hourly table, quarantines, check reports) are
-  written one load at a time into their own `load_id=...` partition, so a
-  retried load overwrites its own partition instead of adding a second copy,
-  and readers see every committed load;
-* replaced tables (the daily table) are overwritten in full or by partition;
+  written one load at a time into their own `load_id=...` partition, and
+  readers see every committed load;
+* a table replaced in full gets a new version folder, and readers take the
+  newest version that was written to its end, so a failed write changes nothing.
+  Older versions stay until the folder's owner removes them;
+* partitions are replaced from a copy written beside the table first. If that is
+  interrupted, the next job that changes the table finishes it from the copy;
+  until then readers may miss the partitions being replaced;
 * a table may sit on top of a read-only base table (for example the raw table
   that earlier loads produced elsewhere); reads return base rows plus the rows
   appended here, in one multi-path scan per layer.
@@ -31,6 +35,9 @@ from pyspark.sql import types as T
 from stratus import schemas
 
 LOAD_ID = "load_id"
+VERSION_PREFIX = "version-"
+DONE = "_SUCCESS"  # Spark writes this file last
+APPLIED = "_APPLIED"
 
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "raw_weather_hourly": schemas.RAW_SCHEMA,
@@ -95,6 +102,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds `path`, and the path as that system takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 @dataclass
 class Warehouse:
     """Tables maintained by jobs under one root folder."""
@@ -122,16 +135,38 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, jpath = hadoop_path(self.spark, path)
         return fs.exists(jpath)
 
+    def _folders(self, path: str, prefix: str) -> list[str]:
+        """Names of the folders in `path` that start with `prefix`, in order."""
+        fs, jpath = hadoop_path(self.spark, path)
+        found = [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
+        return sorted(name for name in found if name.startswith(prefix))
+
     def _has_base(self, name: str) -> bool:
         return name in self.bases and self._exists(self.bases[name])
 
+    def _current(self, name: str) -> str | None:
+        """Where the table's rows are: its newest complete version, or its own folder if it has no versions."""
+        path = self.path(name)
+        versions = self._folders(path, VERSION_PREFIX)
+        for version in reversed(versions):
+            if self._exists(f"{path}/{version}/{DONE}"):
+                return f"{path}/{version}"
+        return path if not versions and self._exists(path) else None
+
     def exists(self, name: str) -> bool:
-        return self._has_base(name) or self._exists(self.path(name))
+        return self._has_base(name) or self._current(name) is not None
+
+    def loads(self, name: str) -> list[str]:
+        """Ids of the loads committed to an append-only table here."""
+        return [folder.split("=", 1)[1] for folder in self._folders(self.path(name), f"{LOAD_ID}=")]
+
+    def read_loads(self, name: str, load_ids: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of some loads only."""
+        own = self.spark.read.parquet(self.path(name))
+        return own.where(F.col(LOAD_ID).isin(load_ids)).select(*[f.name for f in schema.fields])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Base rows plus rows written here; empty with `schema` if neither exists."""
@@ -141,8 +176,8 @@ class Warehouse:
             if schema is not None:
                 reader = reader.schema(schema)
             parts.append(reader.parquet(self.bases[name]))
-        own = self.path(name)
-        if self._exists(own):
+        own = self._current(name)
+        if own:
             df = self.spark.read.parquet(own)
             if LOAD_ID in df.columns:
                 df = df.drop(LOAD_ID)
@@ -174,22 +209,52 @@ class Warehouse:
         df.write.mode("overwrite").parquet(target)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace a table in full."""
-        writer = df.write.mode("overwrite")
+        """Replace a table in full by writing its next version."""
+        versions = self._folders(self.path(name), VERSION_PREFIX)
+        number = int(versions[-1].removeprefix(VERSION_PREFIX)) + 1 if versions else 1
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(f"{self.path(name)}/{VERSION_PREFIX}{number:012d}")
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions that `df` holds rows for."""
+        """Replace only the partitions that `df` holds rows for; `df` may read the table itself."""
+        current = self._current(name)
+        if current is None:
+            self.overwrite(df, name, partition_by)
+            return
+        number = len(self._folders(f"{self.path(name)}_changes", "change-")) + 1
+        keys = ",".join(partition_by)
+        change = f"{self.path(name)}_changes/change-{number:012d}-{uuid.uuid4().hex[:8]}/{keys}"
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(change)
+        self._apply(change, current)
+
+    def _apply(self, change: str, current: str) -> None:
         (
-            df.write.mode("overwrite")
+            self.spark.read.parquet(change)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
+            .partitionBy(*change.rsplit("/", 1)[1].split(","))
+            .parquet(current)
         )
+        fs, done = hadoop_path(self.spark, f"{change}/{APPLIED}")
+        fs.create(done).close()
+
+    def finish_changes(self, name: str) -> None:
+        """Complete a partition replacement that an earlier run left half done."""
+        root = f"{self.path(name)}_changes"
+        for folder in self._folders(root, "change-")[-1:]:
+            for keys in self._folders(f"{root}/{folder}", ""):
+                change = f"{root}/{folder}/{keys}"
+                if self._exists(f"{change}/{DONE}") and not self._exists(f"{change}/{APPLIED}"):
+                    self._apply(change, self._current(name))
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Publish a lazy layer under a name, so it always reflects its inputs."""
+        """Publish a lazy layer under a name; `refresh_view` makes it show files added later."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+    def refresh_view(self, name: str) -> None:
+        """List the files below a published view again, if this session has one of that name."""
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import times
 from stratus.operators import daily, hourly
 from stratus.plans import batch_jobs, load_jobs
+from stratus.plans.hourly_jobs import HOURLY_VIEW
 from stratus.plans.load_jobs import RAW_TABLE
 from stratus.sources.tables import Warehouse
+from tests.rows import at, landed, raw, sites
 
 
 @pytest.mark.parametrize(
@@ -39,8 +43,8 @@ def test_stamps_in_the_repeated_autumn_hour(spark):
 
 
 def test_named_warehouse_keeps_loads_for_later_jobs(spark, sf0001, scratch_dir):
-    landed = spark.read.parquet(f"{sf0001}/landed_forecasts.parquet")
-    first, second = [r[0] for r in landed.select("execution_date").distinct().orderBy("execution_date").tail(2)]
+    files = spark.read.parquet(f"{sf0001}/landed_forecasts.parquet")
+    first, second = [r[0] for r in files.select("execution_date").distinct().orderBy("execution_date").tail(2)]
     spark.conf.set("stratus.warehouse.dir", scratch_dir)
     try:
         moments = [dt.datetime(2030, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
@@ -53,3 +57,69 @@ def test_named_warehouse_keeps_loads_for_later_jobs(spark, sf0001, scratch_dir):
         assert table.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(table).isEmpty()
     finally:
         spark.conf.unset("stratus.warehouse.dir")
+
+
+def _load(wh: Warehouse, rows: list, load_id: str) -> None:
+    load_jobs.append_rows(wh, raw(wh.spark, rows), load_id)
+
+
+def test_failed_write_keeps_the_old_table(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.overwrite(spark.range(3), "numbers")
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made up"))).alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        wh.overwrite(broken, "numbers")
+    assert wh.read("numbers").count() == 3
+    wh.overwrite(spark.range(5), "numbers")
+    assert wh.read("numbers").count() == 5
+
+
+def test_interrupted_partition_change_is_finished(spark, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, scratch_dir)
+    days = spark.createDataFrame([(1, "a"), (2, "b")], "n long, day string")
+    wh.overwrite_partitions(days, "days", ["day"])
+
+    def crash(*_):
+        raise RuntimeError("made up")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_apply", crash)
+        with pytest.raises(RuntimeError):
+            wh.overwrite_partitions(wh.read("days").where("day = 'b'").withColumn("n", F.lit(7)), "days", ["day"])
+    for _ in range(2):
+        wh.finish_changes("days")
+        assert sorted(map(tuple, wh.read("days").select("n", "day").collect())) == [(1, "a"), (7, "b")]
+
+
+def test_hourly_view_shows_later_loads(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    _load(wh, [("norvale", 1.0, 2.0, "2026-06-25T00:00", 20.0, 50.0, at("01:00"), "f1")], "one")
+    wh.publish_view(hourly.hourly_layer(wh.read(RAW_TABLE, schemas.RAW_SCHEMA)), HOURLY_VIEW)
+    _load(wh, [("norvale", 1.0, 2.0, "2026-06-25T01:00", 21.0, 50.0, at("02:00"), "f2")], "two")
+    assert spark.table(HOURLY_VIEW).count() == 2
+
+
+def test_stored_tables_take_in_loads_of_other_jobs(spark, sf0001, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    for day in (1, 2):
+        moment = dt.datetime(2030, 1, day, tzinfo=dt.timezone.utc)
+        hourly_table = batch_jobs.upsert_silver_table(spark, sf0001, warehouse=wh, load_time=moment)
+        _load(wh, [("norvale", 1.0, 2.0, f"2026-06-2{day}T00:00", 20.0, 50.0, moment, "other")], f"other-{day}")
+    rebuilt = hourly.hourly_layer(wh.read(RAW_TABLE, schemas.RAW_SCHEMA)).where("weather_date <> '2026-06-22'")
+    assert hourly_table.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(hourly_table).isEmpty()
+
+
+def test_rebuild_from_landing(spark, scratch_dir):
+    def body(*temps: float) -> str:
+        hours = {"time": [f"2026-06-25T0{h}:00" for h in range(len(temps))], "temperature_2m": temps}
+        return json.dumps({"latitude": 1.5, "longitude": 2.5, "hourly": hours | {"relative_humidity_2m": [50] * len(temps)}})
+
+    def file(city: str, date: str) -> str:
+        return f"store://made-up/weather/raw/{city}/{date}/weather_20260625T000000.json"
+
+    files = [("norvale", "2026-06-25", body(10.0, 20.0)), ("norvale", "2026-06-26", body(12.0)), ("norvale", "2026-06-27", ""), ("Norvale", "2026-06-27", body(99.0))]
+    landed(spark, [(file(c, d), c, d, b) for c, d, b in files]).write.parquet(f"{scratch_dir}/landed_forecasts.parquet")
+    sites(spark, [("norvale", 1.0, 2.0)]).write.parquet(f"{scratch_dir}/weather_sites.parquet")
+    for _ in range(2):
+        rows = batch_jobs.rebuild_from_landing(spark, scratch_dir).collect()
+        assert [(r.city, r.latitude, r.min_temp_celsius, r.avg_temp_celsius, r.record_count) for r in rows] == [("norvale", 1.5, 12.0, 16.0, 2)]
