@@ -64,3 +64,17 @@ def temperature_anomalies(table: DataFrame, days: int = 30, deviations: int = 3)
     )
     away = F.abs(F.col("mean_temp_celsius") - F.col("trailing_mean"))
     return compared.withColumn("is_anomaly", away > deviations * F.col("trailing_stddev"))
+
+
+def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Daily rows that differ between two states of the table; a later load time alone is no difference."""
+    figures = [c for c in schemas.DAILY_COLUMNS if c not in (*GROUP_KEYS, "last_ingested_at")]
+    both = old.withColumn("state", F.lit("old")).unionByName(new.withColumn("state", F.lit("new")))
+    states = [F.max(F.when(F.col("state") == s, F.struct(*figures))).alias(s) for s in ("old", "new")]
+    differing = both.groupBy(*GROUP_KEYS).agg(*states).where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    shown = ("avg_temp_celsius", "avg_humidity_pct", "record_count")
+    return differing.select(
+        "city", "weather_date", "latitude", "longitude", change.alias("change"),
+        *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in shown for s in ("old", "new")),
+    )

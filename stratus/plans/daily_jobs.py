@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import times
-from stratus.operators import coverage, daily, hourly, ordering
+from stratus.operators import coverage, daily, hourly, ordering, series
 from stratus.plans.hourly_jobs import HOURLY_LAYER_SQL
 from stratus.sources.tables import TableSource, Warehouse
 
@@ -83,6 +83,38 @@ def freshness_report(
     return coverage.freshness(src.sites(), hourly.hourly_layer(src.raw()), cut)
 
 
+def daily_temperature_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City-days whose mean temperature is more than three standard deviations off the 30 days before."""
+    return daily.temperature_anomalies(daily_from_raw(TableSource(spark, source_dir).raw()))
+
+
+def daily_restatements(
+    spark: SparkSession, source_dir: str, since: dt.datetime | str | None = None, until: dt.datetime | str | None = None
+) -> DataFrame:
+    """Daily figures that loads after `since` and up to `until` added, changed or withdrew.
+
+    `until` defaults to the latest load, and `since` to 60 days before `until`.
+    """
+    raw = TableSource(spark, source_dir).raw()
+    if until is None:
+        newest = F.timestamp_micros(F.lit(raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]).cast("long"))
+    else:
+        newest = F.lit(times.utc_moment(until))
+    before = newest - F.expr("INTERVAL '1440' HOUR") if since is None else F.lit(times.utc_moment(since))
+    old, new = (daily_from_raw(raw.where(F.col("ingested_at") <= moment)) for moment in (before, newest))
+    return daily.restatements(old, new)
+
+
+def regular_hourly_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An unbroken hourly series per city, with missing hours interpolated and marked."""
+    return series.regular_series(hourly.hourly_layer(TableSource(spark, source_dir).raw()))
+
+
+def network_hours_utc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC hour: how many sites report, their mean temperature, the hottest and the coldest."""
+    src = TableSource(spark, source_dir)
+    return series.network_hours(hourly.hourly_layer(src.raw()), src.sites())
+
 
 # Reference SQL (DuckDB). The mean is stated as the exact decimal mean rounded
 # half away from zero, computed on readings scaled to millionths.
@@ -152,8 +184,3 @@ GOLD_DAILY_AS_OF_SQL = GOLD_DAILY_SQL.replace(
     "FROM raw_weather_hourly",
     "FROM (SELECT * FROM raw_weather_hourly WHERE ingested_at <= TIMESTAMPTZ '2026-01-15 00:00:00+00:00') rw",
 )
-
-
-def daily_temperature_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """City-days whose mean temperature is more than three standard deviations off the 30 days before."""
-    return daily.temperature_anomalies(daily_from_raw(TableSource(spark, source_dir).raw()))

@@ -11,7 +11,7 @@ import pytest
 from stratus.operators import landing
 from tests.rows import landed, sites
 
-SITES = [("hyderabad", 17.38, 78.48), ("bangalore", 12.97, 77.59), ("mumbai", 19.08, 72.88)]
+SITES = [("norvale", 11.38, 64.48), ("quillport", 14.97, 63.59), ("tarnwick", 21.08, 58.88)]
 
 
 def doc(**changes) -> dict:
@@ -23,7 +23,7 @@ def doc(**changes) -> dict:
             "temperature_2m": [24.0, 23.5, 22.0],
             "relative_humidity_2m": [80, 85, 90],
         },
-        "_metadata": {"city": "hyderabad", "execution_date": "2026-06-25"},
+        "_metadata": {"city": "norvale", "execution_date": "2026-06-25"},
     }
     for k, v in changes.items():
         if v is ...:
@@ -71,7 +71,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def inspected(spark):
-    rows = [(f"f_{name}", "hyderabad", "2026-06-25", body) for name, (body, _, _) in CASES.items()]
+    rows = [(f"f_{name}", "norvale", "2026-06-25", body) for name, (body, _, _) in CASES.items()]
     rows.append(("f_other_city", "pune", "2026-06-25", json.dumps(doc(latitude=...))))
     out = landing.inspect_documents(landed(spark, rows))
     return out, {r.source_file: r for r in out.collect()}
@@ -93,7 +93,7 @@ def test_flatten_rows_and_coordinates(spark, inspected):
     short = rows[("f_short_temp", 2)]
     assert short.temperature_2m is None and short.relative_humidity_2m == 90.0
     assert rows[("f_no_humidity", 0)].relative_humidity_2m is None
-    assert (rows[("f_no_latitude", 0)].latitude, rows[("f_no_latitude", 0)].longitude) == (17.38, 78.5)
+    assert (rows[("f_no_latitude", 0)].latitude, rows[("f_no_latitude", 0)].longitude) == (11.38, 78.5)
     assert rows[("f_null_latitude", 0)].latitude is None
     assert rows[("f_other_city", 0)].latitude is None
     assert rows[("f_plain", 1)].relative_humidity_2m == 85.0
