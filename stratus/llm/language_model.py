@@ -3,16 +3,17 @@
 The pieces are the byte strings of an existing tokenizer's vocabulary. A word, with
 the space before it, can be cut into pieces in many ways; each way has the product
 of its pieces' probabilities, and a forward recursion in log space adds up all of
-them. A frequent word is also a piece of its own, which adds one more way. A text's
-probability is the product over its words and one end mark.
+them. Every word of the training texts is also a piece of its own, which adds one more
+way. A text's probability is the product over its words and one end mark.
 
 Piece probabilities are learned by expectation maximisation over the different words
 of the training texts, each pass one distributed job. Every word counts once there,
 because pieces have to spell mostly new and rare words.
 
 For comparison, each text also gets its score under add-one smoothed word
-frequencies. Counts of the most frequent words, up to a fixed number, go to every
-task; all other words are looked up by a join, so no word is left out.
+frequencies. Both scores need the counts of all training words. Those of the most
+frequent words, up to a fixed number, go to every task; all other words are looked up
+by a join, so no word is left out.
 
 A-Z counts as a-z. A null or empty text is just the end mark. Repeated rows are
 counted and scored like any others. With no training text, pieces are equally likely.
@@ -235,15 +236,17 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
     # Each different word was new once, so that is how likely the next one is spelled from pieces.
     draws = tokens + distinct + 2
     log_whole = np.log(np.maximum(counts, 1) / draws)
-    log_spelled = np.log((tokens - texts - counts.sum() + distinct + 1) / draws)
+    log_spelled = np.log((distinct + 1) / draws)
     log_end = np.log((texts + 1) / draws)
 
+    names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "times", "spelled"]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, row = WordScorer(model), TaskContext.get().partitionId() << 33
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 found = block_scores(block.lowered(), scorer, frequent, counts, log_whole, log_spelled)
-                n, known, base, total, rare, times = found
+                n, known, base, total, rare, times, spelled = found
                 size = len(block)
                 columns = [
                     pa.array(np.arange(row, row + size)),
@@ -254,22 +257,27 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
                     pa.array((total + log_end) / np.log(10)),
                     rare,
                     times,
+                    spelled,
                 ]
                 row += size
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare", "times"])
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = staged(
         rows.mapInArrow(
             score,
             f"row bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base double, score double, "
-            "rare array<bigint>, times array<bigint>",
+            "rare array<bigint>, times array<bigint>, spelled array<double>",
         )
     )
-    looked_up = found.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.rare", "w.times")
+    looked_up = found.select("row", F.explode(F.arrays_zip("rare", "times", "spelled")).alias("w")).select("row", "w.*")
     seen = words.where(F.col("n") < least).select(F.col("hash").alias("rare"), "n")
-    more = looked_up.join(seen, "rare").groupBy("row").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base")
+    whole = F.log(F.col("n") / F.lit(float(draws)))
+    both_ways = F.greatest(whole, "spelled") + F.log1p(F.exp(-F.abs(whole - F.col("spelled"))))
+    more = looked_up.join(seen, "rare", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("more_known"),
+        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"),
+        F.sum(F.col("times") * F.when(F.col("n").isNull(), F.col("spelled")).otherwise(both_ways)).alias("more_score"),
     )
     return found.join(more, "row", "left").select(
         "doc_id",
@@ -277,33 +285,38 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0)) / F.lit(float(np.log(10)))).alias("score"),
     )
 
 
 def block_scores(
     block: TextBlock, scorer: WordScorer, frequent: np.ndarray, counts: np.ndarray, log_whole: np.ndarray, log_spelled: float
 ):
-    """Per text: words, frequent words, their summed log10 counts, the log probability, and all other words with their numbers."""
+    """Per text: words, frequent words, their summed log10 counts and log probabilities.
+
+    Then all other words, with their numbers and the log probabilities of spelling them.
+    """
     size, text = len(block), block.word_text
     starts, ends = block.word_spans
     hashes, first, codes = np.unique(block.word_hashes.view(np.int64), return_index=True, return_inverse=True)
     at = np.searchsorted(frequent, hashes)
     count = np.where(np.append(frequent, 0)[at] == hashes, np.append(counts, 0)[at], 0)
     whole = np.where(count > 0, np.append(log_whole, 0)[at], -np.inf)
-    scores = np.logaddexp(whole, log_spelled + scorer(hashes, block.data, starts[first], ends[first]))
+    spelled = log_spelled + scorer(hashes, block.data, starts[first], ends[first])
+    scores = np.logaddexp(whole, spelled)
     count = count[codes]
     known, rare = count > 0, np.flatnonzero(count == 0)
     pairs, times = np.unique(text[rare] * len(hashes) + codes[rare], return_counts=True)
     bounds = pa.array(np.searchsorted(pairs, np.arange(size + 1) * max(len(hashes), 1)), pa.int32())
-    others = hashes[pairs % max(len(hashes), 1)] if len(pairs) else np.zeros(0, np.int64)
+    others = pairs % max(len(hashes), 1)
     return (
         np.diff(block.word_bounds),
         np.bincount(text[known], minlength=size),
         np.bincount(text, np.log10(count + 1), size),
-        np.bincount(text, scores[codes], size),
-        pa.ListArray.from_arrays(bounds, pa.array(others)),
+        np.bincount(text[known], scores[codes[known]], size),
+        pa.ListArray.from_arrays(bounds, pa.array(hashes[others])),
         pa.ListArray.from_arrays(bounds, pa.array(times)),
+        pa.ListArray.from_arrays(bounds, pa.array(spelled[others])),
     )
 
 

@@ -173,6 +173,15 @@ def test_language_model_counts_and_probabilities(spark, docs):
     assert all(r.train_tokens == 0 and r.n_known == 0 and np.isfinite(r.score) for r in none_learned)
 
 
+@pytest.mark.parametrize("most", [0, 40])
+def test_rare_training_words_count_whole(docs, monkeypatch, most):
+    training, some = docs.doc_id % 3 != 0, language_model.frequent_words
+    expected = {r.doc_id: r.score for r in language_model.scored(docs, training).collect()}
+    monkeypatch.setattr(language_model, "frequent_words", lambda words: some(words, most))
+    found = {r.doc_id: r.score for r in language_model.scored(docs, training).collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_word_probability_sums_over_all_segmentations():
     vocabulary = byte_pairs.Vocabulary.load(byte_pairs.default_tokenizer())
     model = language_model.PieceModel.untrained(vocabulary)
