@@ -183,21 +183,24 @@ def expected_pieces(words: DataFrame, model: PieceModel) -> np.ndarray:
     return out
 
 
-def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes and counts of all words at least as frequent as some count, at most `most`, and that count."""
-    capped = F.least("n", F.lit(10_000))
-    sizes = sorted(((r["n"], r["count"]) for r in words.groupBy(capped.alias("n")).count().collect()), reverse=True)
-    least, total = 10_001, 0
-    for n, size in sizes:
-        total += size
+def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of all words at least as frequent as some count, at most `most`.
+
+    Counts from 16,384 on are told apart by their highest bit only, which bounds the number of size classes.
+    """
+    size = F.expr("if(n < 16384, n, shiftleft(1L, length(bin(n)) - 1))")
+    sizes = sorted(((r["n"], r["count"]) for r in words.groupBy(size.alias("n")).count().collect()), reverse=True)
+    least, total = None, 0
+    for n, count in sizes:
+        total += count
         if total > most:
             break
         least = n
-    found = words.where(F.col("n") >= least).select("hash", "n").toArrow() if least <= 10_000 else None
-    if found is None or not len(found):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), least
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = words.where(F.col("n") >= least).select("hash", "n").toArrow()
     order = np.argsort(found["hash"].to_numpy())
-    return found["hash"].to_numpy()[order], found["n"].to_numpy()[order], least
+    return found["hash"].to_numpy()[order], found["n"].to_numpy()[order]
 
 
 class WordScorer:
@@ -231,7 +234,7 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
     model = PieceModel.untrained(Vocabulary.load(tokenizer or default_tokenizer()))
     for _ in range(PASSES if texts else 0):
         model = model.learned(expected_pieces(words, model))
-    frequent, counts, least = frequent_words(words)
+    frequent, counts = frequent_words(words)
     unseen = -np.log10(tokens + distinct + 1)
     # Each different word was new once, so that is how likely the next one is spelled from pieces.
     draws = tokens + distinct + 2
@@ -271,7 +274,7 @@ def scored(docs: DataFrame, training: Column, tokenizer: str | None = None, id_c
         )
     )
     looked_up = found.select("row", F.explode(F.arrays_zip("rare", "times", "spelled")).alias("w")).select("row", "w.*")
-    seen = words.where(F.col("n") < least).select(F.col("hash").alias("rare"), "n")
+    seen = words.select(F.col("hash").alias("rare"), "n")
     whole = F.log(F.col("n") / F.lit(float(draws)))
     both_ways = F.greatest(whole, "spelled") + F.log1p(F.exp(-F.abs(whole - F.col("spelled"))))
     more = looked_up.join(seen, "rare", "left").groupBy("row").agg(

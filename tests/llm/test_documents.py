@@ -182,6 +182,15 @@ def test_rare_training_words_count_whole(docs, monkeypatch, most):
     assert found == pytest.approx(expected)
 
 
+def test_very_common_words_are_known_when_too_many_to_send(spark, monkeypatch):
+    some = language_model.frequent_words
+    monkeypatch.setattr(language_model, "frequent_words", lambda words: some(words, 1))
+    docs = spark.createDataFrame([(1, "a b " * 20_000), (2, "a b c")], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.scored(docs, docs.doc_id == 1).collect()}
+    assert (found[1].n_known, found[2].n_known) == (40_001, 3)
+    assert found[2].base_score == pytest.approx(np.log10([20_001, 20_001, 1, 2]).sum() - 4 * np.log10(40_001 + 3 + 1))
+
+
 def test_word_probability_sums_over_all_segmentations():
     vocabulary = byte_pairs.Vocabulary.load(byte_pairs.default_tokenizer())
     model = language_model.PieceModel.untrained(vocabulary)
