@@ -37,6 +37,26 @@ def test_embedding_links_equal_brute_force(spark):
     assert found == expected | {len(x) + k: (0, len(x) + k) for k in range(len(odd))}
 
 
+def test_pairs_among_crowded_vectors_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_copies, "FEW", 500, raising=False)
+    rng = np.random.default_rng(3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    spread, crowd = unit(rng.standard_normal((6000, 64))), unit(rng.standard_normal((2500, 64)))
+    crowd = unit(2 * unit(rng.standard_normal(64)) + crowd)  # cosine 0.8 to each other
+    first = np.vstack([spread[:500], crowd[:500]])
+    aside = rng.standard_normal(first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    x = np.vstack([spread, crowd, 0.952 * first + np.sqrt(1 - 0.952**2) * aside])
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in embedding_copies.similar_vectors(df, window=16).collect()}
+    partners = [*range(500), *range(6000, 6500)]
+    lost = [k for k, partner in enumerate(partners, 8500) if found[k] != found[partner]]
+    assert len(lost) <= 1
+
+
 @pytest.mark.parametrize(
     ("url", "host", "path", "rule", "verdict"),
     [
