@@ -63,6 +63,13 @@ def test_jaccard_components_equal_brute_force(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {k for k in sets if root[k] == k}
 
 
+def test_one_row_is_kept_of_each_group(spark):
+    near, other, third = (" ".join(f"{word}{k}" for k in range(60)) for word in ("near", "other", "third"))
+    rows = [(1, near), (1, near), (2, near + " end"), (2, other), (None, third), (None, third), (None, other), (4, ""), (5, None)]
+    found = jaccard_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter([(1, near), (2, other), (None, third), (4, ""), (5, None)])
+
+
 def test_quality_counts_equal_brute_force(docs):
     for row in quality_rules.judged(docs).join(docs, "doc_id").collect():
         text = row.text or ""
