@@ -11,7 +11,7 @@ from stratus import schemas
 from stratus.functions import times
 from stratus.operators import coverage, daily, hourly, ordering, series
 from stratus.plans.hourly_jobs import HOURLY_LAYER_SQL
-from stratus.sources.tables import TableSource, Warehouse
+from stratus.sources.tables import TableSource, Warehouse, warehouse_over
 
 DAILY_TABLE = "daily_weather"
 
@@ -23,8 +23,8 @@ def daily_from_raw(raw: DataFrame) -> DataFrame:
 
 def gold_daily(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the daily table in full and return it as written."""
-    wh = warehouse or Warehouse.for_session(spark, "gold_daily")
-    wh.overwrite(daily_from_raw(TableSource(spark, source_dir).raw()), DAILY_TABLE)
+    wh = warehouse_over(spark, source_dir, "gold_daily", warehouse)
+    wh.overwrite(daily_from_raw(wh.raw()), DAILY_TABLE)
     return wh.read(DAILY_TABLE, schemas.DAILY_SCHEMA)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import times
 from stratus.operators import hourly, ordering
-from stratus.sources.tables import TableSource, Warehouse
+from stratus.sources.tables import TableSource, Warehouse, warehouse_over
 
 HOURLY_VIEW = "hourly_weather"
 TIME_QUARANTINE = "hourly_time_quarantine"
@@ -26,8 +26,8 @@ def silver_hourly(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
     Complete rows with malformed time text are written to the time quarantine
     of the warehouse before the layer is published.
     """
-    raw = TableSource(spark, source_dir).raw()
-    wh = warehouse or Warehouse.for_session(spark, "silver_hourly")
+    wh = warehouse_over(spark, source_dir, "silver_hourly", warehouse)
+    raw = wh.raw()
     wh.append(hourly.malformed_time_rows(raw), TIME_QUARANTINE, load_id="hourly_layer", schema=schemas.RAW_SCHEMA)
     return wh.publish_view(hourly.hourly_layer(raw), HOURLY_VIEW)
 

@@ -26,8 +26,7 @@ from stratus.operators import hourly, landing
 from stratus.plans import incremental
 from stratus.plans.hourly_jobs import TIME_QUARANTINE
 from stratus.plans.landing_jobs import LANDING_QUARANTINE, QUARANTINE_SCHEMA
-from stratus.plans.load_jobs import RAW_TABLE
-from stratus.sources.tables import LOAD_ID, TableSource, Warehouse
+from stratus.sources.tables import LOAD_ID, RAW_TABLE, TableSource, Warehouse, hadoop_path
 
 STREAM_PREFIX = "stream-"
 
@@ -110,6 +109,8 @@ def raw_to_hourly(
 ) -> None:
     """Upsert each micro-batch's winners into the stored hourly table.
 
+    Read are the raw table at `raw_path` and the loads that the warehouse adds to it.
+
     With `with_daily`, the daily rows of every weather date the batch touched
     are recomputed from the stored hourly table in the same micro-batch.
     """
@@ -125,7 +126,10 @@ def raw_to_hourly(
             batch.unpersist()
 
     name = "raw_to_daily" if with_daily else "raw_to_hourly"
-    _run(read_stream(spark, raw_path, schemas.RAW_SCHEMA, max_files_per_trigger), apply, checkpoint, name)
+    fs, own = hadoop_path(spark, wh.path(RAW_TABLE))
+    fs.mkdirs(own)
+    sources = [read_stream(spark, path, schemas.RAW_SCHEMA, max_files_per_trigger) for path in (raw_path, wh.path(RAW_TABLE))]
+    _run(sources[0].unionByName(sources[1].select(*schemas.RAW_COLUMNS)), apply, checkpoint, name)
 
 
 def stream_landing_to_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -133,7 +137,7 @@ def stream_landing_to_bronze(spark: SparkSession, source_dir: str, warehouse: Wa
     src = TableSource(spark, source_dir)
     wh = warehouse or Warehouse.for_session(spark, "stream_landing_to_bronze")
     landing_to_raw(spark, src.path("landed_forecasts"), src.sites(), wh, f"{wh.root}/_checkpoints/landing_to_raw")
-    stream_rows = spark.read.parquet(wh.path(RAW_TABLE)).where(F.col(LOAD_ID).startswith(STREAM_PREFIX))
+    stream_rows = spark.table(wh.table(RAW_TABLE)).where(F.col(LOAD_ID).startswith(STREAM_PREFIX))
     return stream_rows.select(*schemas.RAW_COLUMNS)
 
 

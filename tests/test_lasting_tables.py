@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import times
 from stratus.operators import daily, hourly
-from stratus.plans import batch_jobs, load_jobs
+from stratus.plans import batch_jobs, daily_jobs, hourly_jobs, load_jobs
 from stratus.plans.hourly_jobs import HOURLY_VIEW
-from stratus.plans.load_jobs import RAW_TABLE
-from stratus.sources.tables import Warehouse
+from stratus.sources.tables import RAW_TABLE, WAREHOUSE_DIR, Warehouse, warehouse_over
+from stratus.streaming import jobs as streaming_jobs
 from tests.rows import at, landed, raw, sites
 
 
@@ -45,18 +45,19 @@ def test_stamps_in_the_repeated_autumn_hour(spark):
 def test_named_warehouse_keeps_loads_for_later_jobs(spark, sf0001, scratch_dir):
     files = spark.read.parquet(f"{sf0001}/landed_forecasts.parquet")
     first, second = [r[0] for r in files.select("execution_date").distinct().orderBy("execution_date").tail(2)]
-    spark.conf.set("stratus.warehouse.dir", scratch_dir)
+    spark.conf.set(WAREHOUSE_DIR, scratch_dir)
     try:
         moments = [dt.datetime(2030, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
         one = load_jobs.load_bronze(spark, sf0001, ds=first, load_time=moments[0]).count()
         table = batch_jobs.refresh_gold_for_dates(spark, sf0001, ds=second, load_time=moments[1])
         wh = Warehouse.for_session(spark)
         assert wh.read(RAW_TABLE).count() > one
-        raw = load_jobs.warehouse_over(spark, sf0001, "any", None).read(RAW_TABLE, schemas.RAW_SCHEMA)
+        raw = warehouse_over(spark, sf0001, "any").raw()
         rebuilt = daily.daily_table(hourly.hourly_layer(raw))
         assert table.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(table).isEmpty()
     finally:
-        spark.conf.unset("stratus.warehouse.dir")
+        spark.conf.unset(WAREHOUSE_DIR)
+        spark.sql("DROP DATABASE stratus CASCADE")
 
 
 def _load(wh: Warehouse, rows: list, load_id: str) -> None:
@@ -74,21 +75,49 @@ def test_failed_write_keeps_the_old_table(spark, scratch_dir):
     assert wh.read("numbers").count() == 5
 
 
-def test_interrupted_partition_change_is_finished(spark, scratch_dir, monkeypatch):
+def test_interrupted_change_leaves_each_partition_old_or_new(spark, scratch_dir, monkeypatch):
     wh = Warehouse(spark, scratch_dir)
-    days = spark.createDataFrame([(1, "a"), (2, "b")], "n long, day string")
-    wh.overwrite_partitions(days, "days", ["day"])
+    rows = [(1, "a"), (2, "b"), (3, "c")]
+    wh.overwrite_partitions(spark.createDataFrame(rows, "n long, day string"), "days", "day")
+    table, changed = wh.table("days"), []
+    run = type(spark).sql
 
-    def crash(*_):
-        raise RuntimeError("made up")
+    def crash_at_the_second(session, text, *args, **kwargs):
+        changed.extend([text] if "SET LOCATION" in text else [])
+        if len(changed) == 2:
+            raise RuntimeError("made up")
+        return run(session, text, *args, **kwargs)
 
     with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "_apply", crash)
+        patched.setattr(type(spark), "sql", crash_at_the_second)
         with pytest.raises(RuntimeError):
-            wh.overwrite_partitions(wh.read("days").where("day = 'b'").withColumn("n", F.lit(7)), "days", ["day"])
-    for _ in range(2):
-        wh.finish_changes("days")
-        assert sorted(map(tuple, wh.read("days").select("n", "day").collect())) == [(1, "a"), (7, "b")]
+            wh.overwrite_partitions(wh.read("days").withColumn("n", F.col("n") * 10), "days", "day")
+    assert sorted(map(tuple, spark.table(table).select("n", "day").collect())) == [(2, "b"), (3, "c"), (10, "a")]
+    wh.overwrite_partitions(wh.read("days").where("day = 'b'").withColumn("n", F.lit(7)), "days", "day", ["b", "c"])
+    expected = [(7, "b"), (10, "a")]
+    assert sorted(map(tuple, spark.table(table).select("n", "day").collect())) == expected
+    # A new session's catalog starts empty and learns the table from its folders.
+    spark.sql(f"DROP TABLE {table}")
+    assert Warehouse(spark, scratch_dir).read("days").where("day in ('b', 'c')").count() == 1
+
+
+def test_every_job_reads_the_loads_before_it(spark, scratch_dir):
+    """A base table with one made-up day, and a load of another day in a lasting warehouse."""
+    days = {"norvale": ["2026-06-25T00:00"], "elstead": ["2026-06-26T00:00"]}
+    base, later = (raw(spark, [(c, 1.0, 2.0, t, 20.0, 50.0, at("01:00"), c) for t in times]) for c, times in days.items())
+    base.write.parquet(f"{scratch_dir}/in/raw_weather_hourly.parquet")
+    sites(spark, [("norvale", 1.0, 2.0), ("elstead", 1.0, 2.0)]).write.parquet(f"{scratch_dir}/in/weather_sites.parquet")
+    spark.conf.set(WAREHOUSE_DIR, f"{scratch_dir}/kept")
+    try:
+        load_jobs.append_rows(warehouse_over(spark, f"{scratch_dir}/in", "any"), later, "later")
+        jobs = (daily_jobs.gold_daily, hourly_jobs.silver_hourly, batch_jobs.gated_gold_publish, daily_jobs.city_coverage_summary,
+                streaming_jobs.stream_gold_daily, streaming_jobs.stream_silver_latest)
+        for job in jobs:
+            assert {row.city for row in job(spark, f"{scratch_dir}/in").collect()} == set(days), job.__name__
+        assert spark.table("stratus.daily_weather").count() == 2
+    finally:
+        spark.conf.unset(WAREHOUSE_DIR)
+        spark.sql("DROP DATABASE stratus CASCADE")
 
 
 def test_hourly_view_shows_later_loads(spark, scratch_dir):
