@@ -66,9 +66,9 @@ def temperature_anomalies(table: DataFrame, days: int = 30, deviations: int = 3)
     return compared.withColumn("is_anomaly", away > deviations * F.col("trailing_stddev"))
 
 
-def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Daily rows that differ between two states of the table; a later load time alone is no difference."""
-    figures = [c for c in schemas.DAILY_COLUMNS if c not in (*GROUP_KEYS, "last_ingested_at")]
+def restatements(old: DataFrame, new: DataFrame, with_load_time: bool = False) -> DataFrame:
+    """Daily rows that differ between two states of the table; a later load time alone counts only if asked for."""
+    figures = [c for c in schemas.DAILY_COLUMNS if c not in GROUP_KEYS and (with_load_time or c != "last_ingested_at")]
     both = old.withColumn("state", F.lit("old")).unionByName(new.withColumn("state", F.lit("new")))
     states = [F.max(F.when(F.col("state") == s, F.struct(*figures))).alias(s) for s in ("old", "new")]
     differing = both.groupBy(*GROUP_KEYS).agg(*states).where(~F.col("old").eqNullSafe(F.col("new")))

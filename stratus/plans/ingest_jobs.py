@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +24,15 @@ def fetch_forecasts(
     transport: forecasts.Transport = forecasts.http_transport,
     base_url: str = forecasts.FORECAST_URL,
     concurrency: int | None = None,
+    pauses: Sequence[float] = forecasts.RETRY_PAUSES_S,
 ) -> DataFrame:
-    """Fetch every site's forecast in parallel; fails on any HTTP error.
+    """Fetch every site's forecast in parallel; fails if a request fails even after the pauses.
 
     The responses are materialised once (checkpointed) so that later actions
     on the result never call the service again.
     """
     requests = forecasts.build_requests(TableSource(spark, source_dir).sites(), base_url)
-    return forecasts.fetch(requests, transport, concurrency=concurrency).checkpoint(eager=True)
+    return forecasts.fetch(requests, transport, concurrency=concurrency, pauses=pauses).checkpoint(eager=True)
 
 
 def land_raw_json(

@@ -169,21 +169,26 @@ class Warehouse:
         found = [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def _home(self, name: str) -> str:
+        """The folder of the table's loads: below the last write that replaced them all, if there was one."""
+        done = [f for f in self._folders(self.path(name)) if f.endswith(FULL) and self._exists(f"{self.path(name)}/{f}/{DONE}")]
+        return f"{self.path(name)}/{done[-1]}" if done else self.path(name)
+
     def _has_base(self, name: str) -> bool:
-        return name in self.bases and self._exists(self.bases[name])
+        return name in self.bases and self._exists(self.bases[name]) and self._home(name) == self.path(name)
 
     def _in_catalog(self, name: str) -> bool:
         """Whether the table is there; a table that the catalog has forgotten is registered from its folders."""
         if self.spark.catalog.tableExists(self.table(name)):
             return True
-        folders = self._folders(self.path(name))
-        done = [f for f in folders if self._exists(f"{self.path(name)}/{f}/{DONE}")]
-        loads = {f: f"{self.path(name)}/{f}" for f in done if f.startswith(f"{LOAD_ID}=")}
+        home = self._home(name)
+        loads = {f: f"{home}/{f}" for f in self._folders(home) if f.startswith(f"{LOAD_ID}=") and self._exists(f"{home}/{f}/{DONE}")}
         if loads:
             self.create_if_absent(name, self.spark.read.parquet(next(iter(loads.values()))).schema)
             self._point(name, loads)
-        written = [f"{self.path(name)}/{f}" for f in done if f.endswith((FULL, PART))]
-        for folder in written[max([k for k, f in enumerate(written) if f.endswith(FULL)], default=0) :]:
+        written = [f"{self.path(name)}/{f}" for f in self._folders(self.path(name)) if f.endswith((FULL, PART))]
+        written = [f for f in written if f >= home and self._exists(f"{f}/{DONE}") and not (loads and f == home)]
+        for folder in written:
             self._show(name, folder)
         return bool(loads or written)
 
@@ -273,10 +278,25 @@ class Warehouse:
         df = df.drop(LOAD_ID)
         if not self._in_catalog(name):
             self.create_if_absent(name, df.schema)
-        target = f"{self.path(name)}/{LOAD_ID}={load_id}"
+        target = f"{self._home(name)}/{LOAD_ID}={load_id}"
         _with_mark(df).mode("overwrite").parquet(target)
         self._point(name, {f"{LOAD_ID}={load_id}": target})
 
+    def replace_loads(self, df: DataFrame, name: str, load_id: str, schema: T.StructType) -> None:
+        """Put one load in the place of all earlier ones and of the base table; `df` may read the table itself."""
+        self._in_catalog(name)
+        self.create_if_absent(name, schema)
+        folder = f"{self.path(name)}/{self._next_folder(name)}{FULL}"
+        _with_mark(df.select(*[f.name for f in schema.fields])).parquet(f"{folder}/{LOAD_ID}={load_id}")
+        fs, done = hadoop_path(self.spark, f"{folder}/{DONE}")
+        fs.create(done).close()
+        self._show(name, folder)
+
+    def _next_folder(self, name: str) -> str:
+        written = [f for f in self._folders(self.path(name)) if f.endswith((FULL, PART))]
+        number = int(written[-1].split("-")[0]) + 1 if written else 1
+        return f"{number:012d}-{uuid.uuid4().hex[:8]}"
+
     def append_loads(self, df: DataFrame, name: str, schema: T.StructType) -> None:
         """Commit several new loads at once: every value of `load_id` is one, and a large one may take several tasks."""
         if not self._in_catalog(name):
@@ -284,9 +304,7 @@ class Warehouse:
         self._write(df.select(*[f.name for f in schema.fields], LOAD_ID), name, [LOAD_ID], PART)
 
     def _write(self, df: DataFrame, name: str, partition_by: list[str], kind: str, emptied: Iterable[str] = ()) -> None:
-        written = [f for f in self._folders(self.path(name)) if f.endswith((FULL, PART))]
-        number = int(written[-1].split("-")[0]) + 1 if written else 1
-        folder = f"{self.path(name)}/{number:012d}-{uuid.uuid4().hex[:8]}{kind}"
+        folder = f"{self.path(name)}/{self._next_folder(name)}{kind}"
         if partition_by:
             # Few files for each partition, while a large one still gets several tasks.
             _with_mark(df.hint("rebalance", *map(F.col, partition_by))).partitionBy(*partition_by).parquet(folder)

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus import schemas
+from stratus.functions import paths
 from stratus.operators import hourly, landing
 from stratus.plans import incremental
 from stratus.plans.hourly_jobs import TIME_QUARANTINE
 from stratus.plans.landing_jobs import LANDING_QUARANTINE, QUARANTINE_SCHEMA
+from stratus.sources.forecasts import stream_landing_store
 from stratus.sources.tables import LOAD_ID, RAW_TABLE, TableSource, Warehouse, hadoop_path
 
 STREAM_PREFIX = "stream-"
@@ -39,7 +41,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     A single file is streamed through its folder with a file-name filter, so
     the folder stays the stream's base path.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not _is_dir(spark, path):
@@ -132,6 +134,38 @@ def raw_to_hourly(
     _run(sources[0].unionByName(sources[1].select(*schemas.RAW_COLUMNS)), apply, checkpoint, name)
 
 
+def follow_landing_store(
+    spark: SparkSession, root: str, sites: DataFrame, wh: Warehouse, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Load all files that have landed below `root` since the last run, and bring every table up to date.
+
+    Call it again whenever files have arrived. A reading counts from the moment its file landed, so the
+    file that landed last wins, however late it is loaded. Returns the daily table.
+    """
+    sites = sites.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"landed-{batch_id:012d}"
+        inspected = landing.inspect_documents(landing.configured_only(batch, sites)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            wh.append(landing.bad_files(inspected), LANDING_QUARANTINE, load_id, schema=QUARANTINE_SCHEMA)
+            rows = landing.to_raw_rows(landing.flatten(inspected, sites), paths.path_stamp(F.col("source_file")))
+            wh.append(rows, RAW_TABLE, load_id, schema=schemas.RAW_SCHEMA)
+        finally:
+            inspected.unpersist()
+        loaded = wh.read_loads(RAW_TABLE, [load_id], schemas.RAW_SCHEMA)
+        incremental.refresh_daily(wh, incremental.merge_hourly(wh, loaded))
+        for table in (incremental.HOURLY_TABLE, incremental.DAILY_TABLE):
+            incremental.mark_merged(wh, table, [load_id])
+
+    try:
+        stream = stream_landing_store(spark, root, files_per_batch)
+        _run(stream, apply, f"{wh.root}/_checkpoints/follow_landing_store", "follow_landing_store")
+    finally:
+        sites.unpersist()
+    return incremental.read_daily(wh).select(*schemas.DAILY_COLUMNS)
+
+
 def stream_landing_to_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the landing table into the raw table; returns the rows the stream appended."""
     src = TableSource(spark, source_dir)
