@@ -46,15 +46,19 @@ def daily_table(hourly: DataFrame) -> DataFrame:
     return agg.select(*schemas.DAILY_COLUMNS)
 
 
+def daily_means(table: DataFrame) -> DataFrame:
+    """Each city's mean temperature per day; a day split over several coordinates is weighted by readings."""
+    weighted = F.col("avg_temp_celsius").cast("decimal(14,2)") * F.col("record_count").cast("decimal(8,0)")
+    mean = F.sum(weighted).cast("decimal(22,2)") / F.sum("record_count").cast("decimal(10,0)")
+    return table.groupBy("city", "weather_date").agg(F.round(mean, 2).cast("double").alias("mean_temp_celsius"))
+
+
 def temperature_anomalies(table: DataFrame, days: int = 30, deviations: int = 3) -> DataFrame:
     """City-days against the mean of the city's days in the calendar span before them.
 
-    A day split over several coordinates counts once, weighted by its readings. The
-    window runs over one row per city and day.
+    The window runs over one row per city and day.
     """
-    weighted = F.col("avg_temp_celsius").cast("decimal(14,2)") * F.col("record_count").cast("decimal(8,0)")
-    mean = F.sum(weighted).cast("decimal(22,2)") / F.sum("record_count").cast("decimal(10,0)")
-    per_day = table.groupBy("city", "weather_date").agg(F.round(mean, 2).cast("double").alias("mean_temp_celsius"))
+    per_day = daily_means(table)
     before = Window.partitionBy("city").orderBy(F.unix_date("weather_date")).rangeBetween(-days, -1)
     compared = per_day.select(
         "*",

@@ -5,12 +5,10 @@ or humidity are dropped; rows whose time text is not a valid minute-precision
 wall-clock time are quarantined; of the rest, the latest reading per city and
 raw time text wins as a whole row.
 
-Physical shape: one hash exchange on `(city, weather_date)`. The dedup window
-is partitioned by `(city, weather_date, time)` and the daily rollup groups by
-`(city, weather_date, latitude, longitude)`; both are finer than the exchange
-key, so Catalyst reuses that one partitioning for the window and the daily
-aggregate. `weather_date` is a function of the time text, so it never splits a
-dedup group. Keys are city-days, so a hot city spreads over all its days.
+Physical shape: the dedup window is partitioned by `(city, weather_date, time)`, and
+each task drops readings that it knows to be superseded before they are shuffled.
+`weather_date` is a function of the time text, so it never splits a dedup group. A hot
+city spreads over all its hours.
 """
 
 from __future__ import annotations
@@ -112,3 +110,25 @@ def hourly_for_dates(raw: DataFrame, start, end) -> DataFrame:
     narrowed = raw.where((F.col("time") >= F.lit(start_s)) & (F.col("time") < F.lit(end_s + "U")))
     out = hourly_layer(narrowed)
     return out.where(F.col("weather_date").between(F.lit(start_s).cast("date"), F.lit(end_s).cast("date")))
+
+
+def reading_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each city's hourly reading, with the time from which and until which it was current.
+
+    At any moment the latest load's winner is current. So the winner of each load time is found first, then
+    neighbours with equal values become one version.
+    """
+    key, values = ["city", "weather_date", "time"], ["temperature_2m", "relative_humidity_2m", "latitude", "longitude"]
+    winner = F.max(F.struct("source_file", *values)).alias("winner")
+    winners = candidate_rows(raw).groupBy(*key, "recorded_at", "ingested_at").agg(winner)
+    in_time = Window.partitionBy(*key).orderBy("ingested_at")
+    current = F.struct(*(F.col(f"winner.{c}") for c in values))
+    marked = winners.withColumn("current", current).withColumn("before", F.lag("current").over(in_time))
+    starts = marked.where(~F.col("current").eqNullSafe(F.col("before")))
+    return starts.select(
+        "city", "recorded_at", F.row_number().over(in_time).cast("long").alias("version"),
+        F.col("current.temperature_2m").cast("double").alias("temperature_celsius"),
+        F.col("current.relative_humidity_2m").cast("double").alias("relative_humidity_pct"),
+        "current.latitude", "current.longitude",
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(in_time).alias("valid_to"),
+    )

@@ -25,6 +25,11 @@ adaptive execution splits a hot city's partition.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,6 +37,10 @@ from pyspark.sql.window import Window
 from stratus import schemas
 from stratus.functions import documents as J
 
+JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+FIELD_COLUMNS = ["path", "json_type", "document_count", "value_count", "first_landed_at", "last_landed_at"]
+
+
 def inspect_documents(landed: DataFrame) -> DataFrame:
     """Landed rows (without body) plus status, hour_count and extracted values.
 
@@ -258,3 +267,57 @@ def grid_cells(landed: DataFrame, sites: DataFrame) -> DataFrame:
     return named.join(cells, "city").select(
         "site_id", *cells.columns, F.count(F.lit(1)).over(Window.partitionBy("site_id")).alias("site_cells")
     )
+
+
+def valid_documents(landed: DataFrame) -> DataFrame:
+    """Landed files whose body is exactly one valid JSON value."""
+    return landed.where(J.is_single_json_value(F.col("body"), J.parse_body(F.col("body"))))
+
+
+def json_fields(document: object) -> Counter:
+    """How often each path with each type of value occurs in a decoded document."""
+    found, open_values = Counter(), [("$", document)]
+    while open_values:
+        path, value = open_values.pop()
+        found[path, JSON_TYPES[type(value)]] += 1
+        if isinstance(value, dict):
+            open_values += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            open_values += [(f"{path}[]", element) for element in value]
+    return found
+
+
+def document_fields(landed: DataFrame) -> DataFrame:
+    """Every path and type of value in valid documents: in how many documents, how often, and from when to when.
+
+    Each batch of documents is summed up where it is read, so only its different fields are shuffled.
+    """
+
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found: dict[tuple[str, str], list] = {}
+            for body, landed_at in zip(batch["body"], batch["landed_at"]):
+                for field, count in json_fields(json.loads(body)).items():
+                    row = found.setdefault(field, [0, 0, landed_at, landed_at])
+                    row[:] = row[0] + 1, row[1] + count, min(row[2], landed_at), max(row[3], landed_at)
+            yield pd.DataFrame([(*field, *row) for field, row in found.items()], columns=FIELD_COLUMNS)
+
+    kinds = "path string, json_type string, document_count bigint, value_count bigint, first_landed_at timestamp, last_landed_at timestamp"
+    parts = valid_documents(landed).select("body", "landed_at").mapInPandas(profile, kinds)
+    return parts.groupBy("path", "json_type").agg(
+        F.sum("document_count").alias("document_count"), F.sum("value_count").alias("value_count"),
+        F.min("first_landed_at").alias("first_landed_at"), F.max("last_landed_at").alias("last_landed_at"),
+    )
+
+
+def reported_places(landed: DataFrame) -> DataFrame:
+    """The coordinates of documents that are JSON objects with both as numbers on the globe."""
+    parsed = F.col("_v")
+    place = F.struct(
+        J.is_object_text(F.col("body")).alias("usable"),
+        J.number(J.field(parsed, "$.latitude")).alias("latitude"),
+        J.number(J.field(parsed, "$.longitude")).alias("longitude"),
+    )
+    rows = valid_documents(landed).select("source_file", "city", "body", J.parse_body(F.col("body")).alias("_v"))
+    found = rows.select("source_file", "city", F.inline(F.array(place)))
+    return found.where("usable and latitude between -90 and 90 and longitude between -180 and 180").drop("usable")

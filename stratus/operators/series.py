@@ -43,7 +43,7 @@ def regular_series(layer: DataFrame) -> DataFrame:
 
     return hours.select(
         "city",
-        (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour").cast("int"))).alias("recorded_at"),
+        full_hour(F.col("hour")).alias("recorded_at"),
         value("temperature_celsius"),
         value("relative_humidity_pct"),
         F.when(passed == 0, F.lit(0)).otherwise(gap).cast("long").alias("gap_minutes"),
@@ -77,3 +77,18 @@ def network_hours(layer: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("cold.city").alias("coldest_city"),
         F.col("cold.t").alias("min_temp_celsius"),
     )
+
+
+def full_hour(hour: Column) -> Column:
+    """The wall-clock time of an hour counted from 1970-01-01T00:00."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=hour.cast("int"))
+
+
+def outages(layer: DataFrame) -> DataFrame:
+    """Each city's unbroken stretches of hours without a reading, between its first and its last."""
+    hour = F.unix_date("weather_date").cast("long") * 24 + F.col("weather_hour")
+    covered = layer.select("city", hour.alias("hour")).distinct()
+    following = F.lead("hour").over(Window.partitionBy("city").orderBy("hour"))
+    gaps = covered.withColumn("missing_hours", following - F.col("hour") - 1).where("missing_hours > 0")
+    first, last = F.col("hour") + 1, F.col("hour") + F.col("missing_hours")
+    return gaps.select("city", full_hour(first).alias("first_missing"), full_hour(last).alias("last_missing"), "missing_hours")
