@@ -112,6 +112,17 @@ def hourly_for_dates(raw: DataFrame, start, end) -> DataFrame:
     return out.where(F.col("weather_date").between(F.lit(start_s).cast("date"), F.lit(end_s).cast("date")))
 
 
+def days_of(raw: DataFrame) -> DataFrame:
+    """The cities' days that raw rows can change: city and day, as the text that times start with."""
+    return candidate_rows(raw).select("city", F.substring("time", 1, 10).alias("day")).distinct()
+
+
+def of_days(raw: DataFrame, days: DataFrame) -> DataFrame:
+    """The raw rows of some cities' days, as `days_of` lists them."""
+    same = F.col("city").eqNullSafe(F.col("_city")) & (F.substring("time", 1, 10) == F.col("_day"))
+    return raw.join(days.select(F.col("city").alias("_city"), F.col("day").alias("_day")), same, "left_semi")
+
+
 def reading_versions(raw: DataFrame) -> DataFrame:
     """Every version of each city's hourly reading, with the time from which and until which it was current.
 

@@ -101,7 +101,10 @@ def daily_restatements(
     else:
         newest = F.lit(times.utc_moment(until))
     before = newest - F.expr("INTERVAL '1440' HOUR") if since is None else F.lit(times.utc_moment(since))
-    old, new = (daily_from_raw(raw.where(F.col("ingested_at") <= moment)) for moment in (before, newest))
+    # Only days with loads between the two moments can differ.
+    loaded = (F.col("ingested_at") > before) & (F.col("ingested_at") <= newest)
+    touched = hourly.of_days(raw, hourly.days_of(raw.where(loaded)))
+    old, new = (daily_from_raw(touched.where(F.col("ingested_at") <= moment)) for moment in (before, newest))
     return daily.restatements(old, new)
 
 

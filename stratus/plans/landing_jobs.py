@@ -13,6 +13,7 @@ from stratus.operators import landing
 from stratus.sources.tables import TableSource, Warehouse
 
 LANDING_QUARANTINE = "landing_quarantine"
+FILE_STATUSES = "landing_file_statuses"
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -44,10 +45,13 @@ def locations_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_landing_files(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Classify every landed file and write unloadable ones to the quarantine."""
-    inspected = landing.inspect_documents(TableSource(spark, source_dir).landed())
     wh = warehouse or Warehouse.for_session(spark, "validate_landing_files")
-    wh.append(landing.bad_files(inspected), LANDING_QUARANTINE, load_id="validation", schema=QUARANTINE_SCHEMA)
-    return inspected.select("source_file", "status", "hour_count")
+    inspected = landing.inspect_documents(TableSource(spark, source_dir).landed())
+    # Stored once without the documents' values, so that none is parsed for each result.
+    wh.overwrite(inspected.select("source_file", "city", "execution_date", "status", "hour_count"), FILE_STATUSES)
+    statuses = wh.read(FILE_STATUSES)
+    wh.append(landing.bad_files(statuses), LANDING_QUARANTINE, load_id="validation", schema=QUARANTINE_SCHEMA)
+    return statuses.select("source_file", "status", "hour_count")
 
 
 def flatten_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
