@@ -9,8 +9,8 @@ Encoded words are remembered up to a fixed number.
 The vocabulary comes from a byte-level tokenizer file in the JSON form of the
 `tokenizers` library. The ids equal that library's with `add_special_tokens=False`;
 a special token's string in a text gives that token's id. A null or empty text has
-no ids. Repeated rows are encoded alike. Only characters that one of the two
-libraries' Unicode tables doesn't know yet may be cut into other words.
+no ids. Repeated rows are encoded alike. Which characters are letters or numbers is
+asked of that library too, since Unicode tables differ by version.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,9 +27,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from stratus.llm.text_blocks import TextBlock, span_hashes, spread, text_blocks
 
@@ -36,7 +37,6 @@ TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 600_000
 NO_RANK = np.iinfo(np.int64).max
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
-SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _remembered: dict[str, dict[str, np.ndarray]] = {}  # a worker's encoded words, by vocabulary
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
@@ -51,10 +51,9 @@ def character_classes() -> np.ndarray:
     """The class of each code point."""
     valid = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for run in regex.findall(pattern, valid):
-            classes[[ord(c) for c in run]] = kind
-    classes[SPACES] = SPACE
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        runs = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(valid)
+        classes[[ord(c) for run, _ in runs for c in run]] = kind
     return classes
 
 
@@ -81,6 +80,7 @@ class Vocabulary:
     token_bytes: np.ndarray
     token_starts: np.ndarray
     special: dict[bytes, int]
+    classes: np.ndarray
     name: str
 
     @classmethod
@@ -102,6 +102,7 @@ class Vocabulary:
             token_bytes=np.frombuffer(b"".join(texts), np.uint8),
             token_starts=np.append(0, np.cumsum([len(t) for t in texts])),
             special=special,
+            classes=character_classes(),
             name=hashlib.sha256(keys.tobytes()).hexdigest(),
         )
 
@@ -152,23 +153,24 @@ class Vocabulary:
         ids, words = np.concatenate(done_ids), np.concatenate(done_words)
         return ids[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))
 
-    def special_spans(self, data: bytes) -> list[tuple[int, int, int]]:
-        """Start, end and id of each special token's string, from left to right."""
-        spans, at = [], 0
-        while hits := [(k, -len(t), t) for t in self.special if (k := data.find(t, at)) >= 0]:
-            start, _, token = min(hits)
-            at = start + len(token)
-            spans.append((start, at, self.special[token]))
-        return spans
+    def special_spans(self, block: TextBlock) -> np.ndarray:
+        """Start, end and id of each special token's string, in order; none reaches over the end of a text."""
+        longest_first = sorted(self.special, key=len, reverse=True)
+        pattern, data = re.compile(b"|".join(map(re.escape, longest_first))), block.data.tobytes()
+        if not self.special or not pattern.search(data):
+            return np.zeros((0, 3), np.int64)
+        texts = zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())
+        spans = [(*m.span(), self.special[m[0]]) for text in texts for m in pattern.finditer(data, *text)]
+        return np.array(spans, np.int64).reshape(-1, 3)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block; text k has those from entry k up to entry k + 1."""
         if not len(block.data):
             return np.zeros(0, np.int64), np.zeros(len(block.offsets), np.int64)
-        spans = self.special_spans(block.data.tobytes())
-        cuts = np.array([x for start, end, _ in spans for x in (start, end)], np.int64)
-        starts = word_starts(block.data, np.union1d(block.offsets, cuts))
-        if spans:
+        spans = self.special_spans(block)
+        cuts = spans[:, :2].ravel()
+        starts = word_starts(block.data, np.union1d(block.offsets, cuts), self.classes)
+        if len(spans):
             inside = np.searchsorted(cuts, starts, side="right") % 2 == 1
             starts = starts[~inside | np.isin(starts, cuts[::2])]
         ends = np.append(starts[1:], len(block.data))
@@ -176,14 +178,11 @@ class Vocabulary:
         sample = np.zeros(len(words), np.int64)
         sample[codes[::-1]] = np.arange(len(codes))[::-1]
         begin, count, store = self.ids_of(words, block.data, starts[sample], ends[sample])
-        lengths = count[codes]
-        ids = store[spread(begin[codes], lengths)]
-        for start, _, token in spans:
-            k = int(np.searchsorted(starts, start))
-            at = int(lengths[:k].sum())
-            ids = np.concatenate([ids[:at], [token], ids[at + lengths[k] :]])
-            lengths[k] = 1
+        lengths, special = count[codes], np.searchsorted(starts, spans[:, 0])
+        lengths[special] = 1
         total = np.append(0, np.cumsum(lengths))
+        ids = store[spread(begin[codes], lengths)]
+        ids[total[special]] = spans[:, 2]
         return ids, total[np.searchsorted(starts, block.offsets)]
 
     def ids_of(self, words, data, starts, ends) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,7 +216,7 @@ class Vocabulary:
         return self.token_bytes[spread(self.token_starts[ids], lengths)].tobytes().decode("utf-8", "replace")
 
 
-def word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, edges: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Where words begin: runs of letters, numbers or other signs, each with one space before it.
 
     White space before a word keeps its last character apart; if that is a plain
@@ -226,7 +225,7 @@ def word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """
     lead = np.flatnonzero((data & 0xC0) != 0x80)
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    kind, size = character_classes()[points], len(points)
+    kind, size = classes[points], len(points)
     edge = np.zeros(size + 1, bool)
     edge[np.searchsorted(lead, edges)] = True
     edge[[0, -1]] = True

@@ -121,6 +121,21 @@ def test_byte_pairs_equal_the_tokenizers_library():
             assert vocabulary.decode(own) == (texts[block.first + k] or "")
 
 
+def test_byte_pairs_of_any_characters_equal_the_tokenizers_library():
+    rng = random.Random(7)
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    known = points[:0x3400] + points[0xA000:0xAC00]
+    texts = ["".join(chr(rng.choice(rng.choice([points, known]))) + rng.choice(["", " ", "a"]) for _ in range(12)) for _ in range(4_000)]
+    texts += ["a <|endof", "text|> b", "<|endoftext|>" * 3, "<|endoftext|> x " * 40_000]
+    tokenizer = Tokenizer.from_file(byte_pairs.default_tokenizer())
+    vocabulary = byte_pairs.Vocabulary.load(byte_pairs.default_tokenizer())
+    for block in text_blocks(pa.array(texts)):
+        ids, bounds = vocabulary.encode(block)
+        own = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+        expected = tokenizer.encode_batch(texts[block.first : block.first + len(block)], add_special_tokens=False)
+        assert own == [e.ids for e in expected]
+
+
 def test_packing_is_gapless_and_complete(docs):
     tokenizer = Tokenizer.from_file(byte_pairs.default_tokenizer())
     rows = packing.packed(docs).toPandas()
