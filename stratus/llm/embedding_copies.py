@@ -9,8 +9,8 @@ vectors and the wanted recall.
 
 Where vectors crowd together, strings start alike for more than a window's rows. So
 each pass also measures how alike strings must be to meet, for every vector. Vectors
-that could still miss a partner go through further passes among themselves, and when
-those no longer help, or few are left, all of them are compared with each other.
+that could still miss a partner go through further passes among themselves, with wider
+windows, and when those no longer help, all that are left are compared with each other.
 Verified pairs are then united into components, and inside each component every link
 is counted, block by block.
 
@@ -34,12 +34,10 @@ from stratus.llm.components import connected
 from stratus.llm.staging import staged
 
 COSINE = 0.95
-WINDOW = 256
+WINDOW, WIDEST_WINDOW = 256, 2048
 RECALL = 0.9995
 BITS = 60
-COUNT_BLOCK = 1024
-FEW = 20_000
-LEAST_BLOCK, LARGEST_BLOCK = 2048, 32_768
+LEAST_BLOCK, LARGEST_BLOCK = 1024, 32_768
 
 
 def passes_for(vectors: int, cosine: float = COSINE, window: int = WINDOW, recall: float = RECALL) -> int:
@@ -221,7 +219,7 @@ def joining_links(vectors: DataFrame, cosine: float, window: int) -> DataFrame:
     """Links that join all vectors which similar pairs connect, with at least the wanted recall for every vector."""
     left, count, turn = vectors, vectors.count(), 0
     before, links = 2 * count, []
-    while count > FEW and 2 * count <= before:
+    while count and 2 * count <= before:
         turns = range(turn, turn + passes_for(count, cosine, window))
         ordered = projected(left, turns).repartitionByRange("turn", "bits", "node").sortWithinPartitions("turn", "bits", "node")
         found = staged(neighbour_links(ordered, cosine, window))
@@ -230,37 +228,41 @@ def joining_links(vectors: DataFrame, cosine: float, window: int) -> DataFrame:
         unsure = sure.where(F.col("sure") < -math.log(1 - RECALL))
         left = staged(left.join(unsure, "node", "left_semi"))
         before, count, turn = count, left.count(), turns.stop
+        window = max(window, min(4 * window, WIDEST_WINDOW))
     return reduce(DataFrame.union, links, all_links(left, count, cosine))
 
 
 def counted_links(members: DataFrame, cosine: float) -> DataFrame:
     """Per node: linked vectors inside its component, its own copies left out.
 
-    A large component is cut into blocks, and each pair of blocks is a task of its
-    own, so no task holds more than two blocks.
+    A large component is cut into blocks, which grow with it up to a fixed size. Pairs of
+    blocks spread over all tasks, and no more than two blocks are held at once.
     """
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / COUNT_BLOCK).cast("int").alias("blocks"))
+    block = F.greatest(F.lit(LEAST_BLOCK), F.least(F.lit(LARGEST_BLOCK), F.count("*") / 32))
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = members.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     as_row = placed.select("root", F.col("own").alias("i"), other.alias("j"), F.lit(True).alias("row"), "node", "copies", "vector")
     as_column = placed.where("blocks > 1").select(
         "root", other.alias("i"), F.col("own").alias("j"), F.lit(False).alias("row"), "node", "copies", "vector"
-    )
+    ).where("i <> j")
 
     def count(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
         x = unit_rows(cell["vector"].combine_chunks(), len(cell["vector"][0]))
         row = cell["row"].to_numpy()
-        column = ~row if not row.all() else row
-        linked = x[row] @ x[column].T >= cosine
-        nodes = cell["node"].to_numpy()
-        linked &= nodes[row][:, None] != nodes[column][None, :]
-        found = linked @ cell["copies"].to_numpy()[column]
-        return pa.table({"node": cell["node"].filter(cell["row"]), "links": pa.array(found, pa.int64())})
+        first, second = np.flatnonzero(row), np.flatnonzero(row if cell["i"][0] == cell["j"][0] else ~row)
+        nodes, copies, against = cell["node"].to_numpy(), cell["copies"].to_numpy()[second], x[second].T
+        found = [np.zeros(0, np.int64)]
+        for start in range(0, len(first), WINDOW):
+            some = first[start : start + WINDOW]
+            linked = (x[some] @ against >= cosine) & (nodes[some][:, None] != nodes[second])
+            found.append(linked @ copies)
+        return pa.table({"node": cell["node"].filter(cell["row"]), "links": pa.array(np.concatenate(found), pa.int64())})
 
     kind = members.schema["node"].dataType.simpleString()
-    cells = as_row.union(as_column).groupBy("root", "i", "j").applyInArrow(count, f"node {kind}, links bigint")
-    return cells.groupBy("node").agg(F.sum("links").alias("links"))
+    cells = as_row.union(as_column).repartition("root", "i", "j").groupBy("root", "i", "j")
+    return cells.applyInArrow(count, f"node {kind}, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def similar_vectors(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ def test_components_of_chains_stars_and_repeats(spark):
     assert found == {k: 100 for k in range(100, 141)} | {k: 7 for k in range(7, 30)}
 
 
-def test_embedding_links_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [6, 1024])
+def test_embedding_links_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_copies, "LEAST_BLOCK", block)
     rng = np.random.default_rng(6)
     base = rng.standard_normal((300, 24))
     near = np.repeat(base[:30], 12, axis=0) + 0.12 * rng.standard_normal((360, 24))
@@ -37,8 +41,13 @@ def test_embedding_links_equal_brute_force(spark):
     assert found == expected | {len(x) + k: (0, len(x) + k) for k in range(len(odd))}
 
 
-def test_pairs_among_crowded_vectors_are_found(spark, monkeypatch):
-    monkeypatch.setattr(embedding_copies, "FEW", 500, raising=False)
+def test_blocks_of_a_component_spread_over_tasks(spark):
+    members = spark.createDataFrame([(1, 1, 1, [1.0])], "root long, node long, copies long, vector array<double>")
+    plan = embedding_copies.counted_links(members, 0.95)._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(root#\d+L?, i#\d+, j#\d+", plan)
+
+
+def test_pairs_among_crowded_vectors_are_found(spark):
     rng = np.random.default_rng(3)
 
     def unit(x):
