@@ -1,8 +1,9 @@
 """Prepare a document corpus for training: reject bad documents, drop near copies, pack the rest.
 
 Each stage works on all that the one before it kept, and its result is written to
-the shared checkpoint folder and read again. A stage that gets no rows gives none,
-except that the classifier needs some labelled good document to learn from.
+the shared checkpoint folder and read again. A stage that gets no rows gives none.
+Without any labelled good document, the classifier has nothing to learn from and
+keeps everything.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier, learned from labelled documents among them, takes for good."""
-    if docs.isEmpty():
-        return docs
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return quality_classifier.passing(docs, quality_classifier.fitted(docs, labels))
 

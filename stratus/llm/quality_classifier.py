@@ -6,16 +6,17 @@ and the fit minimises the non-negative unbiased risk: the loss of positives as
 positives, plus the loss of unlabelled text as negatives less the part that its
 hidden positives explain, which is never let below zero.
 
-The model is logistic over a dozen measures of the text alone. It is fitted on
-the driver from at most `MAX_POSITIVES` and `MAX_UNLABELLED` rows, chosen by a
-hash of their id; scoring runs on every document. A null or empty text is scored
-like any other (as a text without words). With no positives to learn from,
-fitting raises ValueError.
+The model is logistic over a dozen measures of the text alone. At most
+`MAX_POSITIVES` labelled documents, chosen by a hash of their id, are learned from.
+The unlabelled part of the risk and the class prior cover every document: measures
+are stored once, and each step of the fit adds up its sums over all of them. A null
+or empty text is scored like any other (as a text without words). With no positives
+to learn from, every score is 0.5 and no document is rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.quality_rules import TextMeasures
+from stratus.llm.staging import staged
 from stratus.llm.text_blocks import TextBlock, text_blocks
 
-MAX_POSITIVES, MAX_UNLABELLED = 6_000, 12_000
+MAX_POSITIVES = 6_000
 THRESHOLD = 0.7
-STEPS, RATE, DECAY = 1_500, 0.05, 1e-4
+STEPS, DECAY, CLOSE = 20, 1e-4, 1e-7
 
 
 def text_features(block: TextBlock) -> np.ndarray:
@@ -60,72 +62,111 @@ class QualityModel:
     weights: np.ndarray
     prior: float
 
+    @property
+    def learned(self) -> bool:
+        return bool(self.weights.any())
+
     def score(self, features: np.ndarray) -> np.ndarray:
+        if not self.learned:
+            return np.full(len(features), 0.5)
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def minimised_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Weights that minimise the non-negative risk under the logistic loss, by Adam steps."""
-    w = np.zeros(positive.shape[1])
-    mean, square = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, STEPS + 1):
-        p = 1 / (1 + np.exp(-np.clip(positive @ w, -30, 30)))
-        u = 1 / (1 + np.exp(-np.clip(unlabelled @ w, -30, 30)))
-        as_negative = -np.log1p(-u + 1e-12).mean() + prior * np.log1p(-p + 1e-12).mean()
-        slope = unlabelled.T @ u / len(u) - prior * (positive.T @ p) / len(p)
-        if as_negative < 0:
-            slope = -slope  # the fit took hidden positives for negatives: step back
-        else:
-            slope = slope + prior * (positive.T @ (p - 1)) / len(p)
-        slope = slope + DECAY * w
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        w -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return w
-
-
-def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def measured(docs: DataFrame) -> DataFrame:
+    """The measures of every document, stored once for all steps of a fit."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                x = text_features(block).astype(np.float32)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)), lists], ["doc_id", "x"])
+
+    return staged(docs.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, x array<float>"))
+
+
+def summed(measures: DataFrame, sums: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """`sums` of all rows of measures: taken batch by batch and added up."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                total += sums(batch["x"].flatten().to_numpy().astype(float).reshape(len(batch), -1))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["place", "part"])
+
+    parts = measures.select("x").mapInArrow(add, "place bigint, part double")
+    total = np.zeros(size)
+    for row in parts.groupBy("place").agg(F.sum("part").alias("total")).collect():
+        total[row.place] = row.total
+    return total
+
+
+def minimised_risk(positive: np.ndarray, unlabelled: DataFrame, prior: float) -> np.ndarray:
+    """Weights that minimise the non-negative risk under the logistic loss, by Newton steps.
+
+    While the loss of hidden negatives isn't below zero, the risk is convex. A step that
+    would bring it below zero, or raise the risk, is halved.
+    """
+    size = positive.shape[1]
+    kept, step, least = np.zeros(size), np.zeros(size), np.inf
+    for _ in range(STEPS):
+        w = kept + step
+
+        def sums(x: np.ndarray, w: np.ndarray = w) -> np.ndarray:
+            z = x @ w
+            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            return np.concatenate([[len(x), np.logaddexp(0, z).sum()], x.T @ p, ((x.T * (p * (1 - p))) @ x).ravel()])
+
+        found = summed(unlabelled, sums, 2 + size + size * size)
+        found /= max(found[0], 1)
+        as_negative = found[1] - prior * np.logaddexp(0, positive @ w).mean()
+        risk = found[1] - prior * (positive @ w).mean() + DECAY / 2 * w @ w
+        if as_negative < 0 or risk > least:
+            step = step / 2
+            continue
+        slope = found[2 : 2 + size] - prior * positive.mean(axis=0) + DECAY * w
+        kept, least = w, risk
+        step = -np.linalg.solve(found[2 + size :].reshape(size, size) + DECAY * np.eye(size), slope)
+        if -slope @ step < CLOSE:
+            break
+    return kept
+
+
+def class_prior(positive: np.ndarray, unlabelled: DataFrame) -> float:
     """The share of positives in unlabelled text.
 
     Above any score, unlabelled text holds at least its positives. So the smallest
     ratio of the two groups' shares above a score bounds the prior, and it is close
-    where the scores are purest. Scores come from halves that the fit didn't see.
+    where the scores are purest. The positives' scores come from a half that the fit didn't see.
     """
-    w = minimised_risk(positive[::2], unlabelled[::2], 0.5)
-    p, u = np.sort(positive[1::2] @ w), np.sort(unlabelled[1::2] @ w)
-    if not len(p) or not len(u):
+    w = minimised_risk(positive[::2], unlabelled, 0.5)
+    p = np.sort(positive[1::2] @ w)
+    if not len(p):
         return 0.5
     cuts = np.quantile(p, np.linspace(0, 0.9, 91))
     above_p = 1 - np.searchsorted(p, cuts) / len(p)
-    above_u = 1 - np.searchsorted(u, cuts) / len(u)
-    slack = np.sqrt(1 / len(p)) + np.sqrt(1 / len(u))
-    best = np.argmin((above_u + slack) / above_p)
-    return float(np.clip(above_u[best] / above_p[best], 0.05, 0.98))
 
+    def sums(x: np.ndarray) -> np.ndarray:
+        return np.append(len(x) - np.searchsorted(np.sort(x @ w), cuts), len(x))
 
-def _chosen(ids: DataFrame, most: int) -> DataFrame:
-    return ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-
-
-def _features_of(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array(text_features(block).tolist())], ["x"])
-
-    found = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInArrow(measure, "x array<double>")
-    return np.array([r.x for r in found.take(most)])
+    *above, count = summed(unlabelled, sums, len(cuts) + 1)
+    above_u = np.array(above) / count
+    slack = np.sqrt(1 / len(p)) + np.sqrt(1 / count)
+    best = np.argmin((above_u + slack) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.05, 0.98))
 
 
 def fitted(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Learn from the rows of `docs` and the ids that `labels` marks with quality 1."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    good = labels.where("quality = 1").select(F.col(id_col).alias("doc_id"))
-    positive = _features_of(rows, _chosen(good, MAX_POSITIVES), MAX_POSITIVES)
+    measures = measured(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    good = labels.where("quality = 1").select(F.col(id_col).alias("doc_id")).distinct()
+    chosen = measures.join(good, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "x").limit(MAX_POSITIVES)
+    positive = np.array([r.x for r in chosen.collect()])
     if not len(positive):
-        raise ValueError("no labelled good document to learn from")
-    unlabelled = _features_of(rows, _chosen(rows.select("doc_id"), MAX_UNLABELLED), MAX_UNLABELLED)
-    prior = class_prior(positive, unlabelled)
-    return QualityModel(minimised_risk(positive, unlabelled, prior), prior)
+        return QualityModel(np.zeros(1), 0.5)
+    prior = class_prior(positive, measures)
+    return QualityModel(minimised_risk(positive, measures, prior), prior)
 
 
 def scored(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,7 +183,9 @@ def scored(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_co
 
 
 def passing(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents scored at or above the threshold, with all their columns."""
+    """The documents scored at or above the threshold, with all their columns; all of them if nothing was learned."""
+    if not model.learned:
+        return docs
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

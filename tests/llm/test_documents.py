@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratus.llm import byte_pairs, jaccard_join, language_model, packing, quality_classifier, quality_rules
@@ -103,8 +104,17 @@ def test_classifier_ranks_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in quality_classifier.scored(df, model).collect()}
     assert 0.6 < model.prior < 0.95
     assert all((scores[k] >= 0.7) == (k % 5 > 0) for k in range(200, 400)) and 0 <= scores[400] <= 1
-    with pytest.raises(ValueError):
-        quality_classifier.fitted(df, labels.limit(0))
+    kept = quality_classifier.passing(df.withColumn("x", F.lit(1)), model).collect()
+    assert {r.doc_id for r in kept} == {k for k, score in scores.items() if score >= 0.7} and kept[0].x == 1
+
+
+def test_classifier_without_good_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    some = spark.createDataFrame([(1, "a text"), (2, None)], none.schema)
+    for docs, labelled in ((none, []), (none, [(1, 1)]), (some, [(1, 0)]), (some, [(None, 1)])):
+        model = quality_classifier.fitted(docs, spark.createDataFrame(labelled, "doc_id long, quality int"))
+        assert [r.score for r in quality_classifier.scored(docs, model).collect()] == [0.5] * docs.count()
+        assert quality_classifier.passing(docs, model).count() == docs.count()
 
 
 def test_byte_pairs_equal_the_tokenizers_library():
