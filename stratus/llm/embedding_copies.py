@@ -37,7 +37,7 @@ COSINE = 0.95
 WINDOW, WIDEST_WINDOW = 256, 2048
 RECALL = 0.9995
 BITS = 60
-LEAST_BLOCK, LARGEST_BLOCK = 1024, 32_768
+LEAST_BLOCK, LARGEST_BLOCK = 256, 32_768
 
 
 def passes_for(vectors: int, cosine: float = COSINE, window: int = WINDOW, recall: float = RECALL) -> int:
