@@ -12,8 +12,12 @@ from stratus.sources.tables import TableSource
 
 
 def bronze_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw rows equal in all eight columns (NULL equal to NULL) seen more than once."""
-    raw = TableSource(spark, source_dir).raw()
+    """Raw rows equal in all eight columns (NULL equal to NULL) seen more than once.
+
+    Hardly any row has an equal one, so rows are spread before they are counted: tasks that counted
+    what they read would hold whole files in memory.
+    """
+    raw = TableSource(spark, source_dir).raw().repartition("source_file", "ingested_at", "time")
     counts = raw.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1).select(*schemas.RAW_COLUMNS, F.col("copies").cast("long"))
 
