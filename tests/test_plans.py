@@ -1,4 +1,4 @@
-"""Physical plans: few rows shuffled for the hourly layer, pushed filters, no Python."""
+"""Physical plans: raw rows spread before they are sorted, pushed filters, no Python."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ def test_losing_rows_are_dropped_before_the_shuffle(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     before_dedup = plan[plan.rindex("Exchange hashpartitioning") :]
-    assert "WindowGroupLimit" in before_dedup, plan
+    # Where raw rows are read, nothing sorts them; losing rows are dropped before the daily summary's shuffle.
+    assert "Scan" in before_dedup and "WindowGroupLimit" not in before_dedup and "Sort" not in before_dedup, plan
+    assert "WindowGroupLimit" in plan[plan.index("Exchange hashpartitioning") : plan.rindex("Exchange hashpartitioning")], plan
     assert "Window" in plan and "HashAggregate" in plan
     assert "SortAggregate" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
