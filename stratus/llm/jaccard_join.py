@@ -40,8 +40,8 @@ from stratus.llm.text_blocks import TextBlock, mixed, text_blocks, window_hashes
 
 WORDS = 5
 PERCENT = 80
-SAMPLE_SHARE = 0.1
-COMMON_IN_SAMPLE = 3
+COUNTED_AT_ONCE = 4_000_000
+COMMON = 16
 MOST_COMMON = 1_000_000
 PARTNERS = 4
 
@@ -81,20 +81,31 @@ def sketch(grams: np.ndarray) -> np.ndarray:
 
 
 def common_grams(docs: DataFrame, words: int) -> np.ndarray:
-    """The most common n-grams, up to a fixed number, as a tenth of the documents shows them.
+    """The most common n-grams of all documents, up to a fixed number.
 
-    They only decide the order of n-grams. Any choice gives the same links; a good
-    one keeps passages that many documents quote out of the index.
+    Each task counts its documents in a few large portions and passes on what a portion
+    holds more than once. An n-gram in more documents than there are portions is thus
+    always met. Common n-grams only decide the order of n-grams. Any choice gives the same
+    links; a good one keeps passages that many documents quote out of the index.
     """
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])], ["hash", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                found = np.concatenate(list(text_sets(block, words, np.zeros(0, np.uint64))))
-                yield pa.RecordBatch.from_arrays([pa.array(found[found < 1 << 62].view(np.int64))], ["hash"])
-
-    rows = docs.select("text").sample(SAMPLE_SHARE, 7).mapInArrow(grams, "hash bigint")
-    counts = staged(rows.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_IN_SAMPLE))
+                held.extend(text_sets(block, words, np.zeros(0, np.uint64)))
+                if sum(map(len, held)) > COUNTED_AT_ONCE:
+                    yield repeated(held)
+                    held = []
+        if held:
+            yield repeated(held)
+
+    found = docs.select("text").mapInArrow(count, "hash bigint, n bigint")
+    counts = staged(found.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON))
     return frequent_words(counts, MOST_COMMON)[0].astype(np.uint64)
 
 

@@ -64,6 +64,12 @@ def test_jaccard_components_equal_brute_force(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {k for k in sets if root[k] == k}
 
 
+def test_common_grams_are_counted_in_all_documents(spark):
+    quoting = [(f"own{k} a passage that many texts quote",) for k in range(jaccard_join.COMMON)]
+    docs = spark.createDataFrame(quoting + [("some other text without any quotation",)], "text string").coalesce(1)
+    assert len(jaccard_join.common_grams(docs, 5)) == 3 - 1  # the own word is in one of three
+
+
 def test_one_row_is_kept_of_each_group(spark):
     near, other, third = (" ".join(f"{word}{k}" for k in range(60)) for word in ("near", "other", "third"))
     rows = [(1, near), (1, near), (2, near + " end"), (2, other), (None, third), (None, third), (None, other), (4, ""), (5, None)]
