@@ -10,7 +10,7 @@ of the set's n-grams, so two sketches never differ in more places than their set
 Sets that are alike have the same answers, and each step uses that. First each
 block of similar sizes in a list is compared only with its smallest set, which joins
 large groups of copies at a cost that grows with the group, not its square. Sets still
-outside a list's largest component then meet one of its members per list. Lists
+outside a list's largest component then meet a few of its members per list. Lists
 whose sets are all joined are skipped. Among the rest, each set's likeliest
 partners come first, and a pair that their links have joined isn't compared any
 more, since a further link inside a component can't change it. Equal sets count as
@@ -44,6 +44,8 @@ COUNTED_AT_ONCE = 4_000_000
 COMMON = 16
 MOST_COMMON = 1_000_000
 PARTNERS = 4
+MEMBERS = 4
+REMEMBERED = 8
 
 SKETCH_BITS = 2048
 SKETCH = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
@@ -189,7 +191,7 @@ def different_lists(sets: DataFrame) -> DataFrame:
     """The index: for each of the sets' first n-grams that several sets have, these sets.
 
     Sets that quote one passage share all its n-grams, which then have equal lists. One n-gram stands for all with
-    its list, and `grams` tells how many those are.
+    its list, and `grams` tells how many those are. `before` holds the set's last few lists before this one.
     """
     index = sets.select("key", F.explode("first").alias("gram"))
     same_gram = Window.partitionBy("gram")
@@ -197,21 +199,23 @@ def different_lists(sets: DataFrame) -> DataFrame:
     listed = staged(index.select("*", F.count("*").over(same_gram).alias("length"), *marks).where("length > 1"))
     alike = listed.groupBy("mark0", "mark1", "length").agg(F.min("gram").alias("gram"), F.count("*").alias("entries"))
     chosen = alike.select("gram", (F.col("entries") / F.col("length")).cast("bigint").alias("grams"))
-    return listed.select("gram", "key").join(chosen, "gram")
+    in_set = Window.partitionBy("key").orderBy("gram").rowsBetween(-REMEMBERED, -1)
+    return listed.select("gram", "key").join(chosen, "gram").withColumn("before", F.collect_list("gram").over(in_set))
 
 
 def mixed_lists(shared: DataFrame, joined: DataFrame) -> DataFrame:
     """The index lists that hold sets of several components, with each set's component and the list's most common one."""
     rooted = shared.join(joined, shared.key == joined.node, "left")
-    rooted = rooted.select("gram", "grams", "class", *SET, F.coalesce("root", "key").alias("root"))
+    rooted = rooted.select("gram", "before", "class", *SET, F.coalesce("root", "key").alias("root"))
     several = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("most"))
     return staged(rooted.join(several.where("low <> high").select("gram", "most"), "gram"))
 
 
 def pairs_with_members(lists: DataFrame, percent: int) -> DataFrame:
-    """Each set outside its lists' most common components with the nearest few of one member per list and size class."""
+    """Each set outside its lists' most common components with the nearest few of some members per list and size class."""
     picked = F.min_by(F.struct(*SET), F.xxhash64("gram", "key")).alias("member")
-    members = lists.where("root = most").groupBy("gram", "class").agg(picked)
+    share = F.pmod(F.xxhash64("key"), F.lit(MEMBERS))
+    members = lists.where("root = most").groupBy("gram", "class", share).agg(picked)
     members = members.select("gram", "class", *(F.col(f"member.{c}").alias(f"x_{c}") for c in SET))
     outside = lists.where("root <> most").select("gram", "class", *(F.col(c).alias(f"y_{c}") for c in SET))
     near = outside.join(members, ["gram", "class"]).where(_sketches_match(percent))
@@ -221,6 +225,18 @@ def pairs_with_members(lists: DataFrame, percent: int) -> DataFrame:
     return staged(few.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def with_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of set keys with both sizes and the number `met` of first n-grams that the two sets share."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    held = staged(sets.select("key", "size", "first").join(needed, "key", "left_semi"))
+    x, y = (
+        held.select(F.col("key").alias(k), F.col("size").alias(f"{c}_size"), F.col("first").alias(f"{c}_first"))
+        for k, c in ("ax", "by")
+    )
+    met = F.size(F.array_intersect("x_first", "y_first")).alias("met")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x_size", "y_size", met)
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -251,16 +267,16 @@ def similar_documents(
     tried = tried.union(nearest)
 
     # Every other pair that could match. Each has an end outside its list's largest component.
+    # Sets that share one of the lists before this one have met there.
     lists = mixed_lists(lists.drop("root", "most"), joined)
-    x = lists.where("root <> most").select("gram", "grams", *(F.col(c).alias(f"x_{c}") for c in (*SET, "root")))
-    y = lists.select("gram", "most", *(F.col(c).alias(f"y_{c}") for c in (*SET, "root")))
+    x = lists.where("root <> most").select("gram", *(F.col(c).alias(f"x_{c}") for c in (*SET, "root", "before")))
+    y = lists.select("gram", "most", *(F.col(c).alias(f"y_{c}") for c in (*SET, "root", "before")))
     across = x.join(y, "gram").where("x_root <> y_root and (y_root = most or x_key < y_key)").where(
-        _sizes_match(percent) & _sketches_match(percent)
-    )
-    met = across.groupBy(F.least("x_key", "y_key").alias("a"), F.greatest("x_key", "y_key").alias("b")).agg(
-        F.sum("grams").alias("met"), F.first("x_size").alias("x_size"), F.first("y_size").alias("y_size")
+        _sizes_match(percent) & ~F.arrays_overlap("x_before", "y_before") & _sketches_match(percent)
     )
-    open_pairs = staged(met.where(_can_overlap(percent)).select("a", "b", "met").join(tried, ["a", "b"], "left_anti"))
+    pairs = across.select(F.least("x_key", "y_key").alias("a"), F.greatest("x_key", "y_key").alias("b")).distinct()
+    untried = staged(pairs.join(tried, ["a", "b"], "left_anti"))
+    open_pairs = staged(with_shared(untried, one_each).where(_can_overlap(percent)).select("a", "b", "met"))
 
     # Likeliest pairs first, a few for each set: the links they give settle most of the others.
     partners = PARTNERS

@@ -70,6 +70,14 @@ def test_common_grams_are_counted_in_all_documents(spark):
     assert len(jaccard_join.common_grams(docs, 5)) == 3 - 1  # the own word is in one of three
 
 
+def test_sets_meet_in_the_first_list_that_they_share(spark):
+    sets = spark.createDataFrame([(1, [10, 20, 30]), (2, [10, 20, 40]), (3, [20, 30])], "key long, first array<long>")
+    lists = jaccard_join.different_lists(sets)
+    x, y = (lists.select("gram", F.col("key").alias(c), F.col("before").alias(f"{c}_before")) for c in "xy")
+    met = x.join(y, "gram").where("x < y").where(~F.arrays_overlap("x_before", "y_before"))
+    assert sorted((r.x, r.y, r.gram) for r in met.collect()) == [(1, 2, 10), (1, 3, 20), (2, 3, 20)]
+
+
 def test_one_row_is_kept_of_each_group(spark):
     near, other, third = (" ".join(f"{word}{k}" for k in range(60)) for word in ("near", "other", "third"))
     rows = [(1, near), (1, near), (2, near + " end"), (2, other), (None, third), (None, third), (None, other), (4, ""), (5, None)]
