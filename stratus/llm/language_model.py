@@ -35,6 +35,8 @@ from stratus.llm.staging import staged
 from stratus.llm.text_blocks import LOWER, SPACE, SpanHasher, TextBlock, span_hashes, spread, text_blocks
 
 LONGEST_PIECE = 16
+SHORT_WORD = 16
+HASH_BITS = 20
 PASSES = 2
 SMOOTHING = 0.1
 FREQUENT_WORDS = 300_000
@@ -77,18 +79,25 @@ class PieceModel:
         hasher, at = SpanHasher(data), np.arange(len(data))
         room = np.repeat(np.cumsum(lengths), lengths) - at
         found = np.full((LONGEST_PIECE, len(data)), -1, np.int32)
+        # Most spans are no pieces, and a look at some bits of their hashes rules most of these out.
+        mask = self.hashes.dtype.type((1 << HASH_BITS) - 1)
+        possible = np.zeros(1 << HASH_BITS, bool)
+        possible[self.hashes & mask] = True
         for size in range(1, LONGEST_PIECE + 1):
             at = at[room[at] >= size]
             keys = hasher(at, at + size)
+            some = np.flatnonzero(possible[keys & mask])
+            keys = keys[some]
             near = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
-            found[size - 1, at] = np.where(self.hashes[near] == keys, near, -1)
+            found[size - 1, at[some]] = np.where(self.hashes[near] == keys, near, -1)
         return found
 
     def word_scores(self, data: np.ndarray, lengths: np.ndarray, counts: np.ndarray | None = None):
         """The log probability of each word, and with `counts` the expected number of each piece.
 
         The words lie one after the other in `data`, each with its leading space.
-        Words of similar length go through the recursion together.
+        Words of similar length go through the recursion together. Short ones, whose
+        probabilities can't underflow, do so without logarithms, which takes less time.
         """
         scores, expected = np.zeros(len(lengths)), np.zeros(len(self.hashes) + 1)
         begins, pieces = np.cumsum(lengths) - lengths, self.pieces(data, lengths)
@@ -99,6 +108,9 @@ class PieceModel:
             own = own[np.argsort(-lengths[own], kind="stable")]
             size, start = lengths[own], begins[own]
             reach = np.searchsorted(-size, -np.arange(size[0] + 1), side="right")  # words at least so long
+            if size[0] <= SHORT_WORD:
+                scores[own] = self.short_scores(pieces, start, size, reach, None if counts is None else counts[own], expected)
+                continue
             ahead = np.full((len(own), size[0] + 1), -np.inf)
             ahead[:, 0] = 0
             for t in range(1, size[0] + 1):
@@ -119,6 +131,32 @@ class PieceModel:
                 expected += np.bincount(piece.ravel() % len(expected), share.ravel(), len(expected))
         return scores, expected[:-1]
 
+    def short_scores(
+        self, pieces: np.ndarray, start: np.ndarray, size: np.ndarray, reach: np.ndarray, counts: np.ndarray | None, expected: np.ndarray
+    ) -> np.ndarray:
+        """The log probabilities of short words, longest first; with `counts`, adds to the expected number of each piece."""
+        p, steps, rows = np.exp(self.log_p), np.arange(1, LONGEST_PIECE + 1), np.arange(len(size))
+        ahead = np.zeros((len(size), size[0] + 1))
+        ahead[:, 0] = 1
+        for t in range(1, size[0] + 1):
+            n, back = reach[t], steps[: min(t, LONGEST_PIECE)]
+            piece = pieces[back - 1, start[:n, None] + (t - back)]
+            ahead[:n, t] = (ahead[:n, t - back] * p[piece]).sum(axis=1)
+        total = ahead[rows, size]
+        if counts is not None:
+            behind = np.zeros((len(size), size[0] + 1 + LONGEST_PIECE))
+            behind[rows, size] = 1
+            weight = np.divide(counts, total, out=np.zeros(len(size)), where=total > 0)
+            for t in range(size[0] - 1, -1, -1):
+                n = reach[t + 1]
+                piece = pieces[:, start[:n] + t].T
+                paths = p[piece] * behind[:n, t + steps]
+                behind[:n, t] = paths.sum(axis=1)
+                share = paths * (ahead[:n, t] * weight[:n])[:, None]
+                expected += np.bincount(piece.ravel() % len(expected), share.ravel(), len(expected))
+        with np.errstate(divide="ignore"):
+            return np.log(total)
+
 
 def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words one after the other, each with a space before it, and their lengths."""

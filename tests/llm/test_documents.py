@@ -251,3 +251,14 @@ def test_word_probability_sums_over_all_segmentations():
             ways[end] = sum(ways[end - n] * np.exp(model.log_p[pieces[n - 1, end - n]]) for n in range(1, min(16, end) + 1))
         assert score == pytest.approx(np.log(ways[-1]))
     assert len(words) <= expected.sum() <= len(data)
+
+
+def test_short_words_score_like_long_ones(monkeypatch):
+    model = language_model.PieceModel.untrained(byte_pairs.Vocabulary.load(byte_pairs.default_tokenizer()))
+    model = model.learned(np.random.default_rng(0).random(len(model.hashes)))
+    words = [b" a", b" hello", b" segmentation", b" " + b"x" * 15, b" " + b"y" * 16]
+    data, lengths = np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words])
+    scores, expected = model.word_scores(data, lengths, np.arange(1.0, 6.0))
+    monkeypatch.setattr(language_model, "SHORT_WORD", 0)
+    in_logs, expected_in_logs = model.word_scores(data, lengths, np.arange(1.0, 6.0))
+    assert scores == pytest.approx(in_logs) and expected == pytest.approx(expected_in_logs)
