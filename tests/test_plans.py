@@ -6,7 +6,7 @@ import os
 
 from stratus.operators import daily, hourly
 from stratus.plans import daily_jobs
-from stratus.sources.tables import TableSource
+from stratus.sources.tables import TableSource, stored
 
 
 def _plan(df) -> str:
@@ -46,3 +46,10 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(landing_jobs.landing_manifest(spark, sf0001, ds="2025-10-01"))
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0], plan
     assert landed.count() > 0
+
+
+def test_a_join_with_few_stored_rows_leaves_the_other_side_in_place(spark):
+    many = spark.range(10_000_000)
+    few = stored(many.where("id % 4000000 = 1"))
+    assert "Exchange hashpartitioning" not in _plan(many.join(few, "id", "left_semi"))
+    assert sorted(r.id for r in few.collect()) == [1, 4_000_001, 8_000_001]
