@@ -46,6 +46,7 @@ MOST_COMMON = 1_000_000
 PARTNERS = 4
 MEMBERS = 4
 REMEMBERED = 8
+SPOTS = 1 << 26
 
 SKETCH_BITS = 2048
 SKETCH = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
@@ -159,11 +160,26 @@ def _can_overlap(percent: int) -> Column:
     return (100 + percent) * (F.col("met") + rest) >= percent * (F.col("x_size") + F.col("y_size"))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents with these ids.
+
+    Each id marks one of a fixed number of spots. The marks are small enough for every task, which drops the texts
+    of unmarked spots where it reads them, so only those needed, and a few more, are shuffled for the exact join.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(SPOTS))
+    row, bit = F.shiftright(spot, 6), (spot % 64).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = ids.groupBy(row.alias("row")).agg(F.bit_or(mark).alias("marks"))
+    near = docs.withColumn("row", row).join(F.broadcast(marks), "row").where(F.getbit("marks", bit) == 1)
+    # An inner join, since a semi join would be moved below the one with the marks.
+    return near.select("doc_id", "text").join(ids.distinct(), "doc_id").select("text")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of set keys whose sets are similar, counted on the whole sets."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     holders = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(needed, "key", "left_semi").select("doc_id")
-    texts = docs.join(holders.distinct(), "doc_id", "left_semi").select("text")
+    texts = texts_of(docs, staged(holders))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

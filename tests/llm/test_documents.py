@@ -78,6 +78,20 @@ def test_sets_meet_in_the_first_list_that_they_share(spark):
     assert sorted((r.x, r.y, r.gram) for r in met.collect()) == [(1, 2, 10), (1, 3, 20), (2, 3, 20)]
 
 
+
+def test_texts_that_are_not_needed_stay_where_they_are_read(spark, scratch_dir):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    rows.write.parquet(f"{scratch_dir}/documents")
+    ids = spark.createDataFrame([(7,), (2500,), (9999,)], "doc_id long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jaccard_join.texts_of(spark.read.parquet(f"{scratch_dir}/documents"), ids)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.text for r in found.collect()) == ["text 2500", "text 7"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
 def test_one_row_is_kept_of_each_group(spark):
     near, other, third = (" ".join(f"{word}{k}" for k in range(60)) for word in ("near", "other", "third"))
     rows = [(1, near), (1, near), (2, near + " end"), (2, other), (None, third), (None, third), (None, other), (4, ""), (5, None)]
